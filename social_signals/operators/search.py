@@ -88,3 +88,18 @@ def in_lookback(ts: Column, as_of: dt.datetime, last_days: int) -> Column:
     """From midnight ``last_days`` days before ``as_of`` up to ``as_of`` (excluded)."""
     start = dt.datetime.combine((as_of - dt.timedelta(days=last_days)).date(), dt.time())
     return in_range(ts, start, as_of)
+
+
+def filter_links(df: DataFrame, user_col: str, links_col: str,
+                 exclude: tuple[str, ...] = ("wiki", "User:")) -> DataFrame:
+    """Distinct ``(user, link)`` pairs from per-user link lists.
+
+    ``links_col`` is an array of structs with a ``link`` field; links that
+    contain one of ``exclude`` (case-sensitive) are dropped, as are nulls.
+    """
+    flat = df.select(F.col(user_col).alias(user_col), F.explode(links_col).alias("_l")) \
+        .select(user_col, F.col("_l.link").alias("link"))
+    keep = F.col("link").isNotNull()
+    for word in exclude:
+        keep = keep & ~F.col("link").contains(word)
+    return flat.where(keep).distinct()
