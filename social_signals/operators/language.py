@@ -28,13 +28,15 @@ WORD_PATTERN = r"\p{L}+"
 
 
 def _ngrams(word: Column) -> Column:
-    padded = F.concat(F.lit(" "), word, F.lit(" "))
-    n_chars = F.length(padded)
-
-    def grams(n: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), n_chars - n + 1), lambda i: F.substring(padded, i, n))
+    """1-, 2- and 3-grams of a word padded with a space on both sides.
 
-    return F.concat(F.filter(grams(1), lambda g: g != F.lit(" ")), grams(2), grams(3))
+    Overlapping 2- and 3-grams come from a look-ahead capture, so the whole
+    list is built by native regular expressions (no per-element lambda).
+    """
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    return F.concat(F.regexp_extract_all(word, F.lit("(.)"), 1),
+                    F.regexp_extract_all(padded, F.lit("(?=(..))"), 1),
+                    F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
 
 
 def _word_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
@@ -46,32 +48,30 @@ def _word_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
 def fit_profiles(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> DataFrame:
     """``(ngram, lang, logp)`` for every n-gram of the vocabulary and every label.
 
-    ``logp`` is the smoothed log-probability in micro-units (a long).
+    ``logp`` is the smoothed log-probability in micro-units (a long). The
+    labelled text is read once: its n-gram counts are checkpointed, and the
+    label list, vocabulary size and per-label totals (all small) come from
+    them. The returned profile is checkpointed too, so detection never
+    re-reads the training text.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    label_rows = rows.select("lang").distinct().limit(MAX_LABELS + 1).collect()
-    if len(label_rows) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    labels = sorted(r["lang"] for r in label_rows)
-
     counts = (_word_counts(rows, "lang", "text")
               .select("lang", "n", F.explode(_ngrams(F.col("word"))).alias("ngram"))
-              .groupBy("ngram", "lang").agg(F.sum("n").alias("c")))
-    counts = counts.persist()
+              .groupBy("ngram", "lang").agg(F.sum("n").alias("c"))).checkpoint()
+    totals = counts.groupBy("lang").agg(F.sum("c").alias("total")).limit(MAX_LABELS + 1).collect()
+    if len(totals) > MAX_LABELS:
+        raise ValueError(f"more than {MAX_LABELS} labels")
     vocab = counts.select("ngram").distinct().count()
-    totals = counts.groupBy("lang").agg(F.sum("c").alias("total"))
-    totals = small_side(totals)
+    denominators = {r["lang"]: r["total"] + vocab for r in totals}
     by_gram = counts.groupBy("ngram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "c"))).alias("m"))
-    denominators = {r["lang"]: r["total"] + vocab for r in totals.collect()}
     entries = F.array(*[
         F.struct(F.lit(lang).alias("lang"),
                  F.round(F.log((F.coalesce(F.try_element_at("m", F.lit(lang)), F.lit(0)) + 1)
-                               / F.lit(float(denominators.get(lang, vocab)))) * SCALE).cast("long").alias("logp"))
-        for lang in labels])
+                               / F.lit(float(denominators[lang]))) * SCALE).cast("long").alias("logp"))
+        for lang in sorted(denominators)])
     profile = by_gram.select("ngram", F.explode(entries).alias("e")).select("ngram", "e.lang", "e.logp")
-    counts.unpersist()
-    return profile
+    return profile.checkpoint()
 
 
 def detect(df: DataFrame, profile: DataFrame, key: str, text_col: str,

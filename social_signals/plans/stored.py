@@ -175,8 +175,22 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
 DETECTOR_LANGUAGES = ("de", "en", "es", "fr", "pt")
 
 
+_PROFILES: dict[tuple[str, str], DataFrame] = {}
+
+
 def detector_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Language profiles fitted on the shared documents and labelled posts."""
+    """Language profiles fitted on the shared documents and labelled posts.
+
+    The fitted profile is a checkpointed table; it is fitted once per
+    session and input folder and reused by every job that detects language.
+    """
+    memo = (spark.sparkContext.applicationId, base)
+    if memo not in _PROFILES:
+        _PROFILES[memo] = _fit_detector(spark, base)
+    return _PROFILES[memo]
+
+
+def _fit_detector(spark: SparkSession, base: str) -> DataFrame:
     docs = read_input(spark, base, "documents", columns=["text", "lang"])
     labelled_posts = (read_input(spark, base, "scraped_posts", columns=["tweet", "language"])
                       .where(F.col("language").isin(*DETECTOR_LANGUAGES))

@@ -83,12 +83,22 @@ def concat_csv(spark: SparkSession, path: str) -> DataFrame:
     return out
 
 
+def clustered(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows of one folder brought together before a partitioned write.
+
+    A rebalance on the folder columns gives most folders a single file;
+    adaptive execution splits a folder too large for one task and merges
+    small ones, so a hot folder does not become one straggling task.
+    """
+    return df.hint("rebalance", *by)
+
+
 def archive_raw(df: DataFrame, path: str, by: list[str]) -> None:
     """Raw rows as JSON lines, one folder per value of ``by`` (nulls included)."""
-    df.write.mode("overwrite").partitionBy(*by).json(path)
+    clustered(df, by).write.mode("overwrite").partitionBy(*by).json(path)
 
 
 def write_routed(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` into ``by`` folders, replacing only the folders it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).format(fmt).save(path))
