@@ -97,7 +97,7 @@ def utf8_bytes(text: Column | str) -> Column:
     return F.octet_length(_col(text))
 
 
-def blank(c: Column | str) -> Column:
-    """Null, or an empty string."""
+def blank(c: Column | str, is_text: bool = True) -> Column:
+    """Null, or (for text) an empty string."""
     c = _col(c)
-    return c.isNull() | (c.cast("string") == F.lit(""))
+    return c.isNull() | (c == F.lit("")) if is_text else c.isNull()

@@ -105,12 +105,12 @@ def moderation_actions(events: DataFrame) -> DataFrame:
                  .alias("events")))
 
 
-def distinct_authors_approx(live: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def distinct_authors_approx(live: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per (streamer, day): distinct authors estimated by an HLL sketch.
 
     The sketch keeps exact coupons for small counts and mergeable registers
-    beyond, so partial sketches combine map-side; lgConfigK 12 gives a
-    relative standard error near 1.6%.
+    beyond, so partial sketches combine map-side; lgConfigK 14 gives a
+    relative standard error near 0.8%, so a 5% error is a six-sigma event.
     """
     return (live.where(F.col("author_id").isNotNull())
             .groupBy("streamer", F.to_date("formatted_date").alias("day"))

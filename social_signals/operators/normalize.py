@@ -102,7 +102,8 @@ def normalize_live_chat(events: DataFrame) -> DataFrame:
     limits = {c: (F.col(c), LIVE_LIMIT_SHORT) for c in [
         "streamer", "channel_id", "message_id", "message_type", "author_id", "author_name"]}
     limits["message"] = (F.col("message"), MESSAGE_LIMIT)
-    return rows.withColumn("reasons", reasons(not_null, limits))
+    flags = ("timestamp", "author_is_moderator", "author_is_subscriber", "author_is_turbo")
+    return rows.withColumn("reasons", reasons(not_null, limits, flags))
 
 
 def normalize_replay_chat(events: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def normalize_replay_chat(events: DataFrame) -> DataFrame:
     limits = {"vod_url": (F.col("vod_url"), 128), "message_id": (F.col("message_id"), 128),
               "author_id": (F.col("author_id"), 100), "author_name": (F.col("author_name"), 50),
               "message_type": (F.col("message_type"), 50), "message": (F.col("message"), MESSAGE_LIMIT)}
-    return rows.withColumn("reasons", reasons(not_null, limits))
+    return rows.withColumn("reasons", reasons(not_null, limits, ("timestamp",)))
 
 
 def catalog_videos(listings: DataFrame) -> DataFrame:

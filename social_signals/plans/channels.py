@@ -34,7 +34,8 @@ def channel_next_id(spark: SparkSession, base: str, first_id: int = 1) -> DataFr
 
 
 def _parsed(spark: SparkSession, base: str, first_id: int = 1) -> DataFrame:
-    messages = channel_messages(spark, base, first_id).select("id", "channel_id", "reactions")
+    messages = stored.numbered_messages(spark, base, first_id, ["channel_id", "reactions"]) \
+        .select(F.col("id").cast("decimal(30,0)").alias("id"), "channel_id", "reactions")
     return reactions.parse_pieces(reactions.reaction_pieces(messages))
 
 
@@ -63,7 +64,8 @@ def reaction_rejects(spark: SparkSession, base: str) -> DataFrame:
 def emoji_usage(spark: SparkSession, base: str) -> DataFrame:
     """Per channel and named emoji: messages carrying it and total count."""
     rows = reaction_rows(spark, base)
-    channels = channel_messages(spark, base).select(F.col("id").alias("msgid"), "channel_id")
+    channels = stored.numbered_messages(spark, base, 1, ["channel_id"]) \
+        .select(F.col("id").cast("decimal(30,0)").alias("msgid"), "channel_id")
     joined = rows.join(channels, "msgid")
     return (joined.groupBy("channel_id", "emoji_translated")
             .agg(F.count_distinct("msgid").alias("messages"), F.sum("counter").alias("total")))

@@ -89,11 +89,13 @@ def chat_author_registry(spark: SparkSession, base: str) -> DataFrame:
     Registering twice adds nothing: the second pass is anti-joined against
     the registry written by the first.
     """
-    live, replay = stored.live_chat(spark, base), stored.replay_chat(spark, base)
     folder = stored.job_folder(spark, "chat_authors")
+    names = stored.write_snapshot(
+        stored.chat_author_names(stored.live_chat(spark, base), stored.replay_chat(spark, base)),
+        f"{folder}/names")
     empty = spark.createDataFrame([], "author_name string, processed boolean")
-    first = stored.write_snapshot(stored.register_authors(empty, live, replay), f"{folder}/v1")
-    again = stored.register_authors(first, live, replay)
+    first = stored.write_snapshot(stored.register_names(empty, names), f"{folder}/v1")
+    again = stored.register_names(first, names)
     return stored.write_snapshot(first.unionByName(again), f"{folder}/v2")
 
 

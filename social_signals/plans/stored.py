@@ -100,13 +100,18 @@ def chat_author_names(live: DataFrame, replay: DataFrame) -> DataFrame:
             .where(F.col("author_name").isNotNull()).distinct())
 
 
-def register_authors(registry: DataFrame, live: DataFrame, replay: DataFrame) -> DataFrame:
-    """New ``chat_authors`` rows: unseen names, unprocessed."""
-    names = chat_author_names(live, replay).select("author_name", F.lit(False).alias("processed"))
-    new_rows, _ = keys.insert_new(registry, names, ["author_name"])
+def register_names(registry: DataFrame, names: DataFrame) -> DataFrame:
+    """New ``chat_authors`` rows: names not in the registry yet, unprocessed."""
+    rows = names.select("author_name", F.lit(False).alias("processed"))
+    new_rows, _ = keys.insert_new(registry, rows, ["author_name"])
     return new_rows
 
 
+def register_authors(registry: DataFrame, live: DataFrame, replay: DataFrame) -> DataFrame:
+    """New ``chat_authors`` rows from both chat tables."""
+    return register_names(registry, chat_author_names(live, replay))
+
+
 def chat_authors(spark: SparkSession, base: str) -> DataFrame:
     live, replay = live_chat(spark, base), replay_chat(spark, base)
     empty = spark.createDataFrame([], "author_name string, processed boolean")
@@ -155,11 +160,19 @@ def page_comments(spark: SparkSession, base: str) -> DataFrame:
 LINES_PER_BUCKET = 1_000_000
 
 
-def channel_messages(spark: SparkSession, base: str, lexicon: DataFrame, first_id: int = 1) -> DataFrame:
-    export = read_input(spark, base, "channel_export")
-    order = [F.col(c).asc_nulls_last() for c in ("file_name", "line_no", "author_id", "posted", "content")]
+def numbered_messages(spark: SparkSession, base: str, first_id: int = 1,
+                      columns: list[str] | None = None) -> DataFrame:
+    """Channel export rows with gap-free ids in file order (file, line, then ties)."""
+    order_cols = ["file_name", "line_no", "author_id", "posted", "content"]
+    keep = None if columns is None else sorted(set(columns) | set(order_cols))
+    export = read_input(spark, base, "channel_export", columns=keep)
+    order = [F.col(c).asc_nulls_last() for c in order_cols]
     bucket = [F.col("file_name"), F.floor(F.col("line_no") / LINES_PER_BUCKET)]
-    numbered = keys.assign_ids(export, order, bucket, first_id, "id")
+    return keys.assign_ids(export, order, bucket, first_id, "id")
+
+
+def channel_messages(spark: SparkSession, base: str, lexicon: DataFrame, first_id: int = 1) -> DataFrame:
+    numbered = numbered_messages(spark, base, first_id)
     scored = sentiment.with_scores(numbered, "content", lexicon)
     return scored.select(
         normalize.decimal_id(F.col("id")).alias("id"), "channel_id", F.col("author_id").alias("authorid"),
