@@ -45,23 +45,15 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: str | T.Struct
 def csv_headers(spark: SparkSession, path: str) -> DataFrame:
     """``(file, header)``: the first line of every CSV file below ``path``.
 
-    A split that starts at byte 0 of its file begins with the header line, so
-    each task reports the first line it reads from such a split.
+    Only splits that start at byte 0 of their file can hold a header; inside
+    a task rows arrive in file order, so the row with the smallest
+    ``monotonically_increasing_id`` of such a split is the file's first line.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"), "value")
-
-    def first_lines(batches):
-        import pandas as pd
-        seen: set[str] = set()
-        for pdf in batches:
-            starts = pdf[(pdf["block"] == 0) & ~pdf["file"].isin(seen)].drop_duplicates("file", keep="first")
-            seen.update(starts["file"])
-            if len(starts):
-                yield pd.DataFrame({"file": starts["file"], "header": starts["value"]})
-
-    return lines.mapInPandas(first_lines, "file string, header string")
+    lines = (spark.read.text(path)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("_pos")))
+    return lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
 
 
 def concat_csv(spark: SparkSession, path: str) -> DataFrame:
