@@ -1,18 +1,22 @@
 """The stored tables, built from the landed inputs.
 
-Downstream jobs start from these tables as the loads store them. Every
-builder is lazy; the load jobs write them, the reports read the same plan.
+Downstream jobs start from these tables as the loads store them. The
+``build_*`` functions are the lazy plans; the public functions return the
+table written once per session and input folder (see ``materialized``).
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_signals.operators import keys, language, normalize, sentiment, validate
 from social_signals.functions.text import sentiment_label
 from social_signals.schemas import SCORE_COLUMNS
-from social_signals.session import run_folder
+from social_signals.session import checkpoint_root, run_folder
 from social_signals.sources.tables import ORDER, read_input
 
 
@@ -38,6 +42,32 @@ def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
+_TABLES: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def materialized(spark: SparkSession, base: str, name: str,
+                 build: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The stored table ``name`` built from the inputs in ``base``, built once.
+
+    Downstream jobs read stored tables, as they would in production: the
+    first use writes the table as Parquet below ``spark.checkpoint.dir`` (so
+    later scans prune columns and push filters down, and the lineage is cut)
+    and later uses in the same session read that snapshot. Without a
+    checkpoint folder the table is persisted instead.
+    """
+    memo = (spark.sparkContext.applicationId, base, name)
+    if memo not in _TABLES:
+        df = build(spark, base)
+        try:
+            root = checkpoint_root(spark)
+        except RuntimeError:
+            _TABLES[memo] = df.persist()
+        else:
+            folder = f"{root}/social_signals/stored-{uuid.uuid4().hex[:12]}/{name}"
+            _TABLES[memo] = write_snapshot(df, folder)
+    return _TABLES[memo]
+
+
 # ---------------------------------------------------------------- posts
 
 def posts_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -47,6 +77,10 @@ def posts_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def posts(spark: SparkSession, base: str) -> DataFrame:
     """The ``posts`` table: one row per (search_filter, tweet_id), first wins."""
+    return materialized(spark, base, "posts", build_posts)
+
+
+def build_posts(spark: SparkSession, base: str) -> DataFrame:
     cand = posts_candidates(spark, base)
     valid = cand.where(F.col("search_filter").isNotNull() & F.col("tweet_id").isNotNull())
     return keys.first_per_key(valid, ["search_filter", "tweet_id"]).select(*normalize.POSTS_COLUMNS)
@@ -71,6 +105,10 @@ def live_chat_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def live_chat(spark: SparkSession, base: str) -> DataFrame:
     """The ``live_chat`` table: valid rows, once per (streamer, message_id)."""
+    return materialized(spark, base, "live_chat", build_live_chat)
+
+
+def build_live_chat(spark: SparkSession, base: str) -> DataFrame:
     valid, _ = validate.split_valid(live_chat_candidates(spark, base))
     return keys.first_per_key(valid.drop("reasons"), ["streamer", "message_id"]) \
         .select(*normalize.LIVE_CHAT_COLUMNS)
@@ -89,6 +127,11 @@ def replay_candidates(spark: SparkSession, base: str, catalog: DataFrame | None
 
 
 def replay_chat(spark: SparkSession, base: str) -> DataFrame:
+    """The ``replay_chat`` table: valid rows, once per (vod_url, message_id)."""
+    return materialized(spark, base, "replay_chat", build_replay_chat)
+
+
+def build_replay_chat(spark: SparkSession, base: str) -> DataFrame:
     valid, _ = validate.split_valid(replay_candidates(spark, base))
     return keys.first_per_key(valid.drop("reasons"), ["vod_url", "message_id"]) \
         .select(*normalize.REPLAY_CHAT_COLUMNS)
@@ -122,6 +165,10 @@ def chat_authors(spark: SparkSession, base: str) -> DataFrame:
 
 def api_posts(spark: SparkSession, base: str) -> DataFrame:
     """``api_posts`` of every tenant: once per (twitter_handle, tweet)."""
+    return materialized(spark, base, "api_posts", build_api_posts)
+
+
+def build_api_posts(spark: SparkSession, base: str) -> DataFrame:
     responses = read_input(spark, base, "api_responses", ordered=True)
     items = normalize.explode_api_responses(responses)
     roster = (normalize.roster_handles(read_input(spark, base, "watch_accounts"), "social")
@@ -137,6 +184,11 @@ def api_posts(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- pages
 
 def first_page_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Each page post's first row in table order."""
+    return materialized(spark, base, "first_page_posts", build_first_page_posts)
+
+
+def build_first_page_posts(spark: SparkSession, base: str) -> DataFrame:
     feed = read_input(spark, base, "page_feed", ordered=True)
     return keys.first_per_key(feed, ["post_id"]).drop(ORDER)
 
