@@ -83,3 +83,4 @@ def assign_ids(df: DataFrame, order: list[Column], bucket: list[Column],
 def next_id(df: DataFrame, first_id: int = 1) -> DataFrame:
     """One row: the next free id after numbering ``df`` from ``first_id``."""
     return df.agg((F.lit(first_id) + F.count(F.lit(1))).alias("next_id"))
+

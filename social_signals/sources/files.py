@@ -78,11 +78,13 @@ def concat_csv(spark: SparkSession, path: str) -> DataFrame:
 def clustered(df: DataFrame, by: list[str]) -> DataFrame:
     """Rows of one folder brought together before a partitioned write.
 
-    A rebalance on the folder columns gives most folders a single file;
-    adaptive execution splits a folder too large for one task and merges
-    small ones, so a hot folder does not become one straggling task.
+    A rebalance on the folder columns into the session's shuffle partitions
+    gives most folders a single file and keeps the writes parallel;
+    adaptive execution splits a folder too large for one task, so a hot
+    folder does not become one straggling task.
     """
-    return df.hint("rebalance", *by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.hint("rebalance", n, *by)
 
 
 def archive_raw(df: DataFrame, path: str, by: list[str]) -> None:

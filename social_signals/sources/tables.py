@@ -16,6 +16,10 @@ from social_signals import schemas
 
 ORDER = "_ord"
 
+# Watchlists and the lexicon are small, fixed side tables; every other input
+# grows with the data and feeds CPU-heavy work.
+SIDE_TABLES = frozenset({"watch_keywords", "watch_accounts", "lexicon"})
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -31,7 +35,9 @@ def read_input(spark: SparkSession, base: str, name: str, ordered: bool = False,
                columns: list[str] | None = None) -> DataFrame:
     """Scan input ``name`` with its declared schema.
 
-    ``columns`` prunes the scan; ``ordered`` adds the ``_ord`` column.
+    ``columns`` prunes the scan; ``ordered`` adds the ``_ord`` column. A
+    growing input that scans in fewer splits than there are cores is spread
+    over the cores (see ``spread``); side tables are read as they are.
     """
     schema = schemas.INPUTS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -39,4 +45,20 @@ def read_input(spark: SparkSession, base: str, name: str, ordered: bool = False,
     cols = [F.col(c) for c in (columns or df.columns)]
     if ordered:
         cols.append(order_column().alias(ORDER))
-    return df.select(*cols)
+    scan = df.select(*cols)
+    return scan if name in SIDE_TABLES else spread(scan)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A table scan over at least as many partitions as the cluster has cores.
+
+    Text work (regular expressions, n-grams, validation) is CPU-bound; a
+    table stored as a few large row groups scans in a few tasks, so it is
+    redistributed round-robin first. A scan that already has enough splits,
+    as large tables do, is left alone. Only call it on plain scans: their
+    split count is known without running anything.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores * 2)
+    return scan
