@@ -194,9 +194,9 @@ def build_first_page_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_posts(spark: SparkSession, base: str, profile: DataFrame, lexicon: DataFrame) -> DataFrame:
-    spread = normalize.spread_reactions(first_page_posts(spark, base))
-    scored = sentiment.with_scores(spread, "text", lexicon)
-    langs = language.detect(spread.select("text").where(F.col("text").isNotNull()), profile, "text", "text")
+    counted = normalize.spread_reactions(first_page_posts(spark, base))
+    scored = sentiment.with_scores(counted, "text", lexicon)
+    langs = language.detect(counted.select("text").where(F.col("text").isNotNull()), profile, "text", "text")
     out = scored.join(langs, "text", "left")
     return out.select(*normalize.PAGE_POSTS_COLUMNS)
 
