@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from social_signals.operators.normalize import LIVE_CHAT_COLUMNS
+from social_signals.operators.normalize import LIVE_CHAT_COLUMNS, normalize_live_chat
 from social_signals.plans import stored
 from social_signals.sources.tables import read_input
 from social_signals.streaming import chat
@@ -44,3 +44,40 @@ def test_mark_processed(spark):
     done = spark.createDataFrame([("u1",)], "vod_url string")
     got = {r["vod_url"]: r["processed"] for r in chat.mark_processed(videos, done, "vod_url").collect()}
     assert got == {"u1": True, "u2": False}
+
+
+def _events(spark, rows):
+    from social_signals import schemas
+    return spark.createDataFrame(rows, schemas.CHAT_EVENTS)
+
+
+def test_redelivery_after_restart_is_stored_once(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    author = ("1", "ann", False, False, False)
+    day = 1_704_067_200_000_000  # 2024-01-01 in epoch microseconds
+    month = 31 * 86_400_000_000
+    accounts = spark.createDataFrame([("live", "https://live.example.net/x", "g")], "platform string, profile_url string, account_group string")
+    first = [("https://live.example.net/x", "c", day, "m1", "text_message", "hello", author),
+             ("https://live.example.net/x", "c", day + 1, "m2", "text_message", "again", author)]
+    _events(spark, first).write.parquet(f"{base}/chat_events.parquet")
+    table, _ = chat.ingest_live_chat(spark, base, accounts, folder)
+    assert spark.read.parquet(table).count() == 2
+    later = [first[0], ("https://live.example.net/x", "c", day - month, "m3", "text_message", "late", author)]
+    _events(spark, later).write.mode("append").parquet(f"{base}/chat_events.parquet")
+    chat.ingest_live_chat(spark, base, accounts, folder)
+    got = sorted(r["message_id"] for r in spark.read.parquet(table).collect())
+    assert got == ["m1", "m2", "m3"]
+
+
+def test_bounded_dedupe_drops_copies_within_the_watermark(spark):
+    author = ("1", "ann", False, False, False)
+    rows = [("https://live.example.net/x", "c", 1_704_067_200_000_000, "m1", "text_message", "hello", author)] * 3
+    live = normalize_live_chat(_events(spark, rows)).drop("reasons")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    live.write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema(live.schema).parquet(f"{folder}/in")
+    q = (chat.dedupe_within_watermark(stream).writeStream.format("memory").queryName("bounded_test")
+         .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
+    chat.await_drained(q)
+    assert spark.table("bounded_test").count() == 1
