@@ -103,3 +103,24 @@ def filter_links(df: DataFrame, user_col: str, links_col: str,
     for word in exclude:
         keep = keep & ~F.col("link").contains(word)
     return flat.where(keep).distinct()
+
+
+def split_threads(posts: DataFrame, id_col: str = "id",
+                  conversation_col: str = "conversation_id") -> tuple[DataFrame, DataFrame]:
+    """``(roots, replies)``: a root is its own conversation; all else replies."""
+    root = F.coalesce(F.col(conversation_col) == F.col(id_col), F.lit(False))
+    return posts.where(root), posts.where(~root)
+
+
+def union_sources(parts: list[tuple[str, DataFrame, list[str], str, str]]) -> DataFrame:
+    """Several tables as one input: ``(source, item, text, time)`` rows.
+
+    Each part is ``(source name, table, key columns, text column, time
+    column)``; the item id is the key as JSON text, so keys of any shape fit.
+    """
+    out = None
+    for source, df, key, text, time in parts:
+        rows = df.select(F.lit(source).alias("source"), F.to_json(F.struct(*key)).alias("item"),
+                         F.col(text).alias("text"), F.col(time).alias("time"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

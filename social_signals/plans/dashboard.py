@@ -140,25 +140,17 @@ def hashtag_trends_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_platform_keyword_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Per day, keyword and source: items mentioning a tracked keyword."""
-    def item(df: DataFrame, key: list[str], text: str, time: F.Column, source: str) -> DataFrame:
-        return df.select(F.lit(source).alias("source"), F.to_json(F.struct(*key)).alias("item"),
-                         F.to_date(time).alias("day"), F.col(text).alias("text"))
-
     export = read_input(spark, base, "channel_export",
-                        columns=["file_name", "line_no", "author_id", "content", "posted"])
-    items = [
-        item(_distinct_post_items(spark, base), ["tweet_id"], "tweet", F.col("created_at"), "posts"),
-        item(stored.api_posts(spark, base), ["twitter_handle", "tweet"], "tweet", F.col("created_at"), "api_posts"),
-        item(stored.first_page_posts(spark, base), ["post_id"], "text", F.col("time"), "page_posts"),
-        item(stored.live_chat(spark, base), ["streamer", "message_id"], "message", F.col("formatted_date"),
-             "live_chat"),
-        item(export, ["file_name", "line_no", "author_id", "posted", "content"], "content",
-             export_time(F.col("posted")), "channel_messages"),
-    ]
-    union = items[0]
-    for part in items[1:]:
-        union = union.unionByName(part)
-    union = union.where(F.col("day").isNotNull())
-    hits = search.match_keywords(union, ["source", "item", "day"], "text", read_input(spark, base, "watch_keywords"))
+                        columns=["file_name", "line_no", "author_id", "content", "posted"]) \
+        .withColumn("created_at", export_time(F.col("posted")))
+    items = search.union_sources([
+        ("posts", _distinct_post_items(spark, base), ["tweet_id"], "tweet", "created_at"),
+        ("api_posts", stored.api_posts(spark, base), ["twitter_handle", "tweet"], "tweet", "created_at"),
+        ("page_posts", stored.first_page_posts(spark, base), ["post_id"], "text", "time"),
+        ("live_chat", stored.live_chat(spark, base), ["streamer", "message_id"], "message", "formatted_date"),
+        ("channel_messages", export, ["file_name", "line_no", "author_id", "posted", "content"], "content",
+         "created_at"),
+    ]).select("source", "item", F.to_date("time").alias("day"), "text").where(F.col("day").isNotNull())
+    hits = search.match_keywords(items, ["source", "item", "day"], "text", read_input(spark, base, "watch_keywords"))
     return (hits.select("source", "item", "day", F.col("canonical").alias("keyword")).distinct()
             .groupBy("day", "keyword", "source").agg(F.count(F.lit(1)).alias("mentions")))

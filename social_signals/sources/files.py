@@ -96,3 +96,27 @@ def write_routed(df: DataFrame, path: str, by: list[str], fmt: str = "parquet")
     """Write ``df`` into ``by`` folders, replacing only the folders it holds."""
     (clustered(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).format(fmt).save(path))
+
+
+def read_post_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Archived scraped posts: JSON lines, or JSON arrays with ``multi_line``."""
+    from social_signals.schemas import SCRAPED_POSTS
+    return spark.read.schema(SCRAPED_POSTS).option("multiLine", str(multi_line).lower()).json(path)
+
+
+def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Saved API response files ``<handle>_<yyyyMMdd>.json`` as ``api_responses`` rows.
+
+    Each file holds one response object; ``file_name`` comes from the file's
+    metadata and ``retrieved_at`` from its modification time.
+    """
+    from social_signals.schemas import API_RESPONSES
+    body = T.StructType([f for f in API_RESPONSES.fields if f.name in ("meta", "data")])
+    raw = spark.read.schema(body).option("multiLine", "true").json(path)
+    return raw.select(F.col("_metadata.file_name").alias("file_name"),
+                      F.col("_metadata.file_modification_time").alias("retrieved_at"), "meta", "data")
+
+
+def append_table(df: DataFrame, location: str, fmt: str = "parquet") -> None:
+    """Append rows to a table folder (after validation and insert-if-new)."""
+    df.write.mode("append").format(fmt).save(location)

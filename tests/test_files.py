@@ -48,3 +48,31 @@ def test_archive_keeps_null_folders(spark):
     back = spark.read.schema("v int, s string").json(path)
     assert sorted(back.groupBy("s").agg(F.count("*").alias("n")).collect(), key=repr) == \
         sorted([(None, 2), ("x", 1)], key=repr)
+
+
+def test_post_json_round_trip_lines_and_arrays(spark):
+    from social_signals import schemas
+    folder = fresh()
+    posts = spark.createDataFrame([], schemas.SCRAPED_POSTS).unionByName(
+        spark.createDataFrame([("1", "1", 'say "hi" 🎮')], "id string, conversation_id string, tweet string"),
+        allowMissingColumns=True)
+    posts.write.json(f"{folder}/lines")
+    back = files.read_post_json(spark, f"{folder}/lines")
+    assert [(r["id"], r["tweet"]) for r in back.collect()] == [("1", 'say "hi" 🎮')]
+    with open(f"{folder}/array.json", "w", encoding="utf-8") as f:
+        f.write('[{"id": "2", "tweet": "a"},\n {"id": "3", "tweet": "b"}]')
+    arr = files.read_post_json(spark, f"{folder}/array.json", multi_line=True)
+    assert sorted(r["id"] for r in arr.collect()) == ["2", "3"]
+
+
+def test_api_response_files(spark):
+    folder = fresh()
+    # Made-up API responses for the test.
+    with open(f"{folder}/acme_news_20240102.json", "w", encoding="utf-8") as f:
+        f.write('{"meta": {"result_count": 1}, "data": [{"id": "9", "text": "hi #x", "lang": "en"}]}')
+    with open(f"{folder}/acme_news_20240103.json", "w", encoding="utf-8") as f:
+        f.write('{"meta": {"result_count": 0}}')
+    df = files.read_api_responses(spark, folder)
+    got = {r["file_name"]: (r["meta"]["result_count"], r["data"]) for r in df.collect()}
+    assert got["acme_news_20240103.json"] == (0, None)
+    assert got["acme_news_20240102.json"][1][0]["text"] == "hi #x"

@@ -104,3 +104,15 @@ def test_watchlist_and_index_match_brute_force(spark, small):
     got_index = {r["id"]: list(r["key_words"]) for r in posts.keyword_index(spark, small).collect()}
     assert got_index == expected_index
     assert {tuple(r) for r in posts.watchlist_match(spark, small).collect()} == expected_match
+
+
+def test_split_threads_and_union_sources(spark):
+    df = spark.createDataFrame([("1", "1", "a"), ("2", "1", "b"), ("3", None, "c")],
+                               "id string, conversation_id string, text string")
+    roots, replies = search.split_threads(df)
+    assert [r["id"] for r in roots.collect()] == ["1"]
+    assert sorted(r["id"] for r in replies.collect()) == ["2", "3"]
+    other = spark.createDataFrame([("k", 1, "d")], "a string, b int, body string").withColumn("t", F.lit(None))
+    union = search.union_sources([("posts", df.withColumn("t", F.lit(None)), ["id"], "text", "t"),
+                                  ("other", other, ["a", "b"], "body", "t")])
+    assert sorted(r["item"] for r in union.collect()) == ['{"a":"k","b":1}', '{"id":"1"}', '{"id":"2"}', '{"id":"3"}']
