@@ -16,9 +16,8 @@ from social_signals import schemas
 
 ORDER = "_ord"
 
-# Watchlists and the lexicon are small, fixed side tables; every other input
-# grows with the data and feeds CPU-heavy work.
-SIDE_TABLES = frozenset({"watch_keywords", "watch_accounts", "lexicon"})
+# Inputs of long texts, whose scans feed CPU-heavy text work (n-grams).
+TEXT_HEAVY = frozenset({"documents"})
 
 
 def table_path(base: str, name: str) -> str:
@@ -35,9 +34,9 @@ def read_input(spark: SparkSession, base: str, name: str, ordered: bool = False,
                columns: list[str] | None = None) -> DataFrame:
     """Scan input ``name`` with its declared schema.
 
-    ``columns`` prunes the scan; ``ordered`` adds the ``_ord`` column. A
-    growing input that scans in fewer splits than there are cores is spread
-    over the cores (see ``spread``); side tables are read as they are.
+    ``columns`` prunes the scan; ``ordered`` adds the ``_ord`` column. An
+    input of long texts that scans in fewer splits than there are cores is
+    spread over the cores (see ``spread``).
     """
     schema = schemas.INPUTS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -46,7 +45,7 @@ def read_input(spark: SparkSession, base: str, name: str, ordered: bool = False,
     if ordered:
         cols.append(order_column().alias(ORDER))
     scan = df.select(*cols)
-    return scan if name in SIDE_TABLES else spread(scan)
+    return spread(scan) if name in TEXT_HEAVY else scan
 
 
 def spread(scan: DataFrame) -> DataFrame:
