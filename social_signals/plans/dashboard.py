@@ -154,3 +154,21 @@ def cross_platform_keyword_mentions(spark: SparkSession, base: str) -> DataFrame
     hits = search.match_keywords(items, ["source", "item", "day"], "text", read_input(spark, base, "watch_keywords"))
     return (hits.select("source", "item", "day", F.col("canonical").alias("keyword")).distinct()
             .groupBy("day", "keyword", "source").agg(F.count(F.lit(1)).alias("mentions")))
+
+
+def sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day and search filter: posts, mean compound score and label counts.
+
+    Posts are scored in any language (as the report does). Scores carry four
+    decimals, so the mean is computed from exact integer sums and does not
+    depend on the order in which partitions are added.
+    """
+    scored = score_unscored(stored.posts(spark, base), stored.lexicon(spark, base))
+    label = sentiment_label(F.col("sentiment"))
+    units = F.round(F.col("sentiment") * 10_000).cast("long")
+    return (scored.groupBy(F.to_date("created_at").alias("day"), "search_filter")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 (F.sum(units) / F.count("sentiment") / 10_000).alias("mean_sentiment"),
+                 F.count_if(label == "Positive").alias("positive"),
+                 F.count_if(label == "Neutral").alias("neutral"),
+                 F.count_if(label == "Negative").alias("negative")))
