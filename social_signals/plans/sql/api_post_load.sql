@@ -3,7 +3,8 @@ WITH resp AS (
     SELECT *, row_number() OVER () AS rn FROM api_responses
 ),
 items AS (
-    SELECT regexp_extract(file_name, '^(.*)_[^_]*$', 1) AS twitter_handle, retrieved_at, rn,
+    SELECT regexp_extract(file_name, '^(.*)_[^_]*$', 1) AS twitter_handle,
+           timezone('UTC', retrieved_at) AS retrieved_at, rn,
            generate_subscripts(data, 1) AS item_pos, unnest(data) AS d
     FROM resp
     WHERE meta IS NOT NULL AND data IS NOT NULL AND coalesce(meta.result_count <> 0, true)
@@ -17,7 +18,7 @@ roster AS (
 tenants AS (SELECT handle, min(account_group) AS tenant FROM roster GROUP BY handle),
 api AS (
     SELECT t.tenant, i.twitter_handle, d.text AS tweet, d.id AS tweet_id,
-           date_trunc('second', try_cast(d.created_at AS TIMESTAMPTZ))::TIMESTAMP AS created_at,
+           timezone('UTC', date_trunc('second', try_cast(d.created_at AS TIMESTAMPTZ))) AS created_at,
            retrieved_at AS retrieved_date,
            list_sort(list_distinct(list_filter(list_transform(list_filter(regexp_extract_all(coalesce(d.text, ''), '[^\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'), lambda t: starts_with(t, '#')), lambda t: substr(t, 2)), lambda t: t <> ''))) AS hashtags,
            coalesce(len(d.entities.urls) > 0, false) AS contains_url,
