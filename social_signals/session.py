@@ -11,10 +11,16 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles feeding per-file or per-text work (partitioned writes,
+    # n-grams) are coalesced no further than 256 KiB per task, so they still
+    # use every core; large shuffles are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, app_name: str = "social_signals",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -24,7 +30,13 @@ def build_session(master: str | None = None, app_name: str = "social_signals",
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if LISTING_PARALLELISM not in (conf or {}):
+        # Reading back a partitioned archive lists one folder per subject and
+        # day; one listing task per folder costs more than the listing itself,
+        # so each task lists a share of the folders, one task per core.
+        spark.conf.set(LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
