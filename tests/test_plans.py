@@ -36,3 +36,10 @@ def test_results_do_not_depend_on_partition_count(spark, small, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_session_lists_folders_one_task_per_core(spark):
+    from social_signals.session import DEFAULT_CONF, LISTING_PARALLELISM
+    assert spark.conf.get(LISTING_PARALLELISM) == str(spark.sparkContext.defaultParallelism)
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    assert spark.conf.get(key) == DEFAULT_CONF[key]
