@@ -116,3 +116,41 @@ def test_provider_runs_once_per_distinct_input_and_isolates_failures(spark):
     got = sorted(((r["text"], r["loud"], r["status"]) for r in out.collect()), key=repr)
     assert got == sorted([("a", "A", "ok"), ("a", "A", "ok"), ("boom", None, "failed"), (None, None, "skipped"),
                           ("b", "B", "ok")], key=repr)
+
+
+def simulated_drain(rows, batch_rows):
+    """The batched drain, row by row in plain Python."""
+    order = sorted(range(len(rows)), key=lambda i: (rows[i][0], rows[i][1]))
+    scored = [r[4] is not None for r in rows]
+    report = []
+    while True:
+        pending = [i for i in order if not scored[i] and rows[i][3] == "en" and rows[i][2] is not None]
+        batch = pending[:batch_rows]
+        if not batch:
+            return report
+        texts = {rows[i][2] for i in batch}
+        touched = [i for i in range(len(rows)) if rows[i][2] in texts]
+        for i in touched:
+            scored[i] = True
+        report.append((len(report) + 1, len(batch), len(touched)))
+
+
+def test_drain_rounds_match_a_simulation_and_one_backfill(spark, tmp_path):
+    from social_signals.plans.enrichment import drain_sentiment
+    # Made-up posts: repeated texts across filters, a finished row sharing a
+    # pending text, a null text, non-English and already scored rows.
+    rows = [("s1", "1", "good day", "en", None), ("s1", "2", "bad day", "en", None),
+            ("s1", "3", "good day", "en", None), ("s2", "1", "good day", "en", 0.5),
+            ("s2", "2", "happy", "en", None), ("s2", "3", None, "en", None),
+            ("s2", "4", "bad day", "fr", None), ("s3", "1", "very good", "es", None),
+            ("s3", "2", "plain", "en", None), ("s3", "3", "happy", "en", None),
+            ("s0", "9", "plain", "en", None), ("s4", "1", "not bad", "en", None)]
+    table = spark.createDataFrame(
+        [(f, i, t, lang, s, s, s, s) for f, i, t, lang, s in rows],
+        "search_filter string, tweet_id string, tweet string, language string, sentiment double, "
+        "how_positive double, how_neutral double, how_negative double")
+    for batch_rows in (1, 3, 100):
+        report, final = drain_sentiment(table, lexicon(spark), str(tmp_path / f"drain{batch_rows}"), batch_rows)
+        assert report == simulated_drain(rows, batch_rows)
+        once = enrich.backfill_sentiment(table, "tweet", lexicon(spark))
+        assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
