@@ -119,12 +119,27 @@ def hashtag_heavy_hitters(spark: SparkSession, base: str, k: int = 20) -> DataFr
     return counts.orderBy(F.desc("occurrences"), F.asc("tag")).limit(k)
 
 
-def pending_batch(spark: SparkSession, base: str, offset: int = 0, limit: int = 50000) -> DataFrame:
-    """The next slice of language-pending live chat, by (streamer, message_id)."""
+def pending_batch(spark: SparkSession, base: str, offset: int = 0, limit: int = 50000,
+                  after: tuple[str, str] | None = None) -> DataFrame:
+    """The next slice of language-pending live chat, by (streamer, message_id).
+
+    ``offset`` rows are skipped, then ``limit`` rows are taken, numbered from
+    ``offset + 1``. ``after`` pages by key instead: given the last
+    ``(streamer, message_id)`` of the previous slice, the slice starts after
+    it (a filter the scan can use), so a deep page costs a top-``limit`` and
+    not a top-``offset + limit``; ``offset`` then only numbers the rows.
+    """
     pending = stored.live_chat(spark, base).where(F.col("language") == "UNKNOWN") \
         .select("streamer", "message_id", "message")
-    page = pending.orderBy("streamer", "message_id").offset(offset).limit(limit)
-    position = F.row_number().over(Window.orderBy("streamer", "message_id")) + F.lit(offset)
+    ordered_keys = ("streamer", "message_id")
+    if after is None:
+        page = pending.orderBy(*ordered_keys).offset(offset).limit(limit)
+    else:
+        streamer, message_id = after
+        later = (F.col("streamer") > F.lit(streamer)) \
+            | ((F.col("streamer") == F.lit(streamer)) & (F.col("message_id") > F.lit(message_id)))
+        page = pending.where(later).orderBy(*ordered_keys).limit(limit)
+    position = F.row_number().over(Window.orderBy(*ordered_keys)) + F.lit(offset)
     return page.select(position.cast("long").alias("position"), "streamer", "message_id", "message")
 
 

@@ -22,3 +22,19 @@ def test_sentiment_daily_matches_the_scored_posts(spark, small):
         assert abs(row["mean_sentiment"] - sum(values) / len(values)) < 1e-9
         assert row["positive"] == sum(v >= 0.05 for v in values)
     assert all(isinstance(k[0], dt.date) for k in got)
+
+
+def test_pending_batch_pages_by_key_like_by_offset(spark, small):
+    from social_signals.plans import chat
+    limit, offset, after, pages = 7, 0, None, 0
+    while True:
+        by_offset = [tuple(r) for r in chat.pending_batch(spark, small, offset=offset, limit=limit)
+                     .orderBy("position").collect()]
+        by_key = [tuple(r) for r in chat.pending_batch(spark, small, offset=offset, limit=limit, after=after)
+                  .orderBy("position").collect()]
+        assert by_key == by_offset
+        if not by_key or pages == 3:
+            break
+        assert [r[0] for r in by_key] == list(range(offset + 1, offset + len(by_key) + 1))
+        offset, after, pages = offset + len(by_key), (by_key[-1][1], by_key[-1][2]), pages + 1
+    assert pages > 0
