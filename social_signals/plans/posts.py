@@ -212,12 +212,15 @@ def stage_keyword_hits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def promote(staged: DataFrame, folder: str) -> DataFrame:
-    """Write staged posts, then move them to the roots, replies and orphans tables."""
+    """Write staged posts, then move them to the roots, replies and orphans tables.
+
+    The staging table is read once: one write partitioned by ``target``
+    creates the three final tables as the folders ``target=roots``,
+    ``target=replies`` and ``target=orphans`` below ``<folder>/final``.
+    """
     stage = stored.write_snapshot(staged, f"{folder}/staging")
-    for name in ("roots", "replies", "orphans"):
-        stored.write_snapshot(stage.where(F.col("target") == name), f"{folder}/{name}")
-    spark = staged.sparkSession
-    return spark.read.parquet(*[f"{folder}/{n}" for n in ("roots", "replies", "orphans")])
+    stage.write.mode("overwrite").partitionBy("target").parquet(f"{folder}/final")
+    return staged.sparkSession.read.schema(staged.schema).parquet(f"{folder}/final").select(*staged.columns)
 
 
 def keyword_post_load(spark: SparkSession, base: str) -> DataFrame:
