@@ -11,12 +11,16 @@ from social_signals.operators.keys import small_side
 PIECE_PATTERN = r"(?s)^(.*) \((\d+)\)$"
 
 
-def reaction_pieces(messages: DataFrame, id_col: str = "id", col: str = "reactions") -> DataFrame:
-    """``(msgid, position, piece)``: trimmed non-empty pieces split on runs of commas."""
+def reaction_pieces(messages: DataFrame, id_col: str = "id", col: str = "reactions",
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(msgid, position, piece)``: trimmed non-empty pieces split on runs of commas.
+
+    Columns named in ``keep`` are carried from each message to its pieces.
+    """
     pieces = F.filter(F.transform(F.split(F.col(col), ",+", -1), lambda p: F.trim(p)), lambda p: p != F.lit(""))
     return (messages.where(F.col(col).isNotNull())
-            .select(F.col(id_col).alias("msgid"), F.posexplode(pieces).alias("pos", "piece"))
-            .select("msgid", (F.col("pos") + 1).cast("int").alias("position"), "piece"))
+            .select(F.col(id_col).alias("msgid"), *keep, F.posexplode(pieces).alias("pos", "piece"))
+            .select("msgid", *keep, (F.col("pos") + 1).cast("int").alias("position"), "piece"))
 
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:

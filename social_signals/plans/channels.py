@@ -34,40 +34,56 @@ def channel_next_id(spark: SparkSession, base: str, first_id: int = 1) -> DataFr
 
 
 def _parsed(spark: SparkSession, base: str, first_id: int = 1) -> DataFrame:
+    """Reaction pieces of the numbered messages, parsed, with their channel."""
     messages = stored.numbered_messages(spark, base, first_id, ["channel_id", "reactions"]) \
         .select(F.col("id").cast("decimal(30,0)").alias("id"), "channel_id", "reactions")
-    return reactions.parse_pieces(reactions.reaction_pieces(messages))
+    return reactions.parse_pieces(reactions.reaction_pieces(messages, keep=("channel_id",)))
 
 
-def reaction_rows(spark: SparkSession, base: str, first_id: int = 1) -> DataFrame:
-    good = _parsed(spark, base, first_id).where(F.col("well_formed"))
-    named = reactions.name_emoji(good.select("msgid", "position", "emoji", "counter"), stored.lexicon(spark, base))
+def _numbered_reactions(good: DataFrame, lexicon: DataFrame) -> DataFrame:
+    named = reactions.name_emoji(good.select("msgid", "position", "emoji", "counter"), lexicon)
     order = [F.col("msgid"), F.col("position")]
     bucket = [F.floor(F.col("msgid") / MSGIDS_PER_BUCKET)]
     numbered = keys.assign_ids(named, order, bucket, 1, "id")
     return numbered.select(F.col("id").cast("long").alias("id"), "msgid", "emoji", "emoji_translated", "counter")
 
 
+def _rejects(parsed: DataFrame) -> DataFrame:
+    return parsed.where(~F.col("well_formed")).select("msgid", "position", "piece")
+
+
+def reaction_rows(spark: SparkSession, base: str, first_id: int = 1) -> DataFrame:
+    good = _parsed(spark, base, first_id).where(F.col("well_formed"))
+    return _numbered_reactions(good, stored.lexicon(spark, base))
+
+
 def reaction_load(spark: SparkSession, base: str) -> DataFrame:
-    """Split packed reactions into one row per emoji and count; write rejects apart."""
+    """Split packed reactions into one row per emoji and count; write rejects apart.
+
+    The exports are numbered and their reactions parsed once, into a
+    snapshot; the rejects and the numbered reaction rows are both cut from it.
+    """
     folder = stored.job_folder(spark, "reactions")
-    stored.write_snapshot(reaction_rejects(spark, base), f"{folder}/reaction_rejects")
-    return stored.write_snapshot(reaction_rows(spark, base), f"{folder}/reactions")
+    parsed = stored.write_snapshot(_parsed(spark, base), f"{folder}/pieces")
+    stored.write_snapshot(_rejects(parsed), f"{folder}/reaction_rejects")
+    rows = _numbered_reactions(parsed.where(F.col("well_formed")), stored.lexicon(spark, base))
+    return stored.write_snapshot(rows, f"{folder}/reactions")
 
 
 def reaction_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Reaction pieces that do not parse, with their message and position."""
-    bad = _parsed(spark, base).where(~F.col("well_formed"))
-    return bad.select("msgid", "position", "piece")
+    return _rejects(_parsed(spark, base))
 
 
 def emoji_usage(spark: SparkSession, base: str) -> DataFrame:
-    """Per channel and named emoji: messages carrying it and total count."""
-    rows = reaction_rows(spark, base)
-    channels = stored.numbered_messages(spark, base, 1, ["channel_id"]) \
-        .select(F.col("id").cast("decimal(30,0)").alias("msgid"), "channel_id")
-    joined = rows.join(channels, "msgid")
-    return (joined.groupBy("channel_id", "emoji_translated")
+    """Per channel and named emoji: messages carrying it and total count.
+
+    Each piece carries its message's channel from the parse, so no join
+    back to the messages and no reaction ids are needed.
+    """
+    good = _parsed(spark, base).where(F.col("well_formed"))
+    named = reactions.name_emoji(good.select("msgid", "channel_id", "emoji", "counter"), stored.lexicon(spark, base))
+    return (named.groupBy("channel_id", "emoji_translated")
             .agg(F.count_distinct("msgid").alias("messages"), F.sum("counter").alias("total")))
 
 
