@@ -70,3 +70,19 @@ def test_heavy_hitters_are_the_exact_top_counts(spark, odd):
     ranked = sorted(collections.Counter(tags).items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r["tag"], r["occurrences"]) for r in chat.hashtag_heavy_hitters(spark, odd).collect()]
     assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == ranked
+
+
+def test_enrichment_chain_follows_its_laws(spark, odd):
+    from social_signals.plans import enrichment
+    states = {(r["streamer"], r["message_id"]): r for r in enrichment.enrichment_chain(spark, odd).collect()}
+    live = stored.live_chat(spark, odd).select("streamer", "message_id", "message").collect()
+    assert set(states) == {(r["streamer"], r["message_id"]) for r in live}
+    by_text = collections.defaultdict(set)
+    for r in live:
+        s = states[(r["streamer"], r["message_id"])]
+        if s["language"] == "en":
+            assert s["state"] == "scored"
+        if s["language"] == "UNKNOWN":
+            assert s["state"] == "undetected"
+        by_text[(r["message"], s["language"])].add(s["state"])
+    assert all(len(v) == 1 for v in by_text.values())
