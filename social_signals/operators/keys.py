@@ -11,11 +11,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from social_signals.sources.tables import ORDER
 
-# Side tables larger than this are joined with a shuffle instead of broadcast.
+# Side tables larger than this (in rows or estimated bytes) are joined with a
+# shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: Column | str = ORDER) -> DataFrame:
@@ -46,13 +49,33 @@ def insert_new(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[Da
     return new_rows, target.unionByName(new_rows.select(*target.columns))
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it is proven to hold at most ``max_rows``.
-
-    The check runs a bounded count (at most ``max_rows + 1`` rows are read);
-    a larger side is returned unmarked and joined by shuffle.
+def row_bytes(df: DataFrame) -> Column:
+    """An estimate of a row's size: text and binary lengths, nested values as
+    JSON, eight bytes for any other value, plus a fixed row overhead."""
+    sizes = [F.lit(16)]
+    for field in df.schema.fields:
+        c = df[field.name]
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return reduce(lambda a, b: a + b, sizes)
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+               max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it is proven to be small.
+
+    One bounded job reads at most ``max_rows + 1`` rows and sums their
+    estimated size; the side is broadcast only when it holds at most
+    ``max_rows`` rows and ``max_bytes`` bytes. A larger side is returned
+    unmarked and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    head = df.limit(max_rows + 1)
+    stats = head.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(head)).alias("bytes")).first()
+    if stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

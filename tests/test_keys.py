@@ -60,3 +60,9 @@ def test_small_side_falls_back_beyond_the_limit(spark):
     df = spark.range(10)
     assert keys.small_side(df, max_rows=5) is df
     assert keys.small_side(df, max_rows=50) is not df
+
+
+def test_small_side_checks_bytes_as_well_as_rows(spark):
+    df = spark.createDataFrame([("x" * 1000, [1, 2], 3)] * 10, "text string, items array<int>, n long")
+    assert keys.small_side(df, max_rows=50, max_bytes=5_000) is df
+    assert keys.small_side(df, max_rows=50, max_bytes=50_000) is not df
