@@ -15,6 +15,12 @@ DEFAULT_CONF = {
     # n-grams) are coalesced no further than 256 KiB per task, so they still
     # use every core; large shuffles are unaffected.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streaming de-duplication keeps every key seen; RocksDB holds that state
+    # on local disk instead of executor memory, and changelog checkpoints
+    # upload only what changed in each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
