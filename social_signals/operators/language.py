@@ -39,10 +39,10 @@ def _ngrams(word: Column) -> Column:
                     F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
 
 
-def _word_counts(df: DataFrame, key: str, text_col: str) -> DataFrame:
+def _word_counts(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(WORD_PATTERN), 0)
-    return (df.select(key, F.explode(words).alias("word"))
-            .groupBy(key, "word").agg(F.count(F.lit(1)).alias("n")))
+    return (df.select(*keys, F.explode(words).alias("word"))
+            .groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def fit_profiles(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> DataFrame:
@@ -56,7 +56,7 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = (_word_counts(rows, "lang", "text")
+    counts = (_word_counts(rows, ["lang"], "text")
               .select("lang", "n", F.explode(_ngrams(F.col("word"))).alias("ngram"))
               .groupBy("ngram", "lang").agg(F.sum("n").alias("c"))).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("total")).limit(MAX_LABELS + 1).collect()
@@ -78,13 +78,20 @@ def detect(df: DataFrame, profile: DataFrame, key: str, text_col: str,
            out_col: str = "language") -> DataFrame:
     """``(key, out_col)`` for every row of ``df``: the most likely label.
 
-    ``key`` must identify rows of ``df`` (for instance a text itself).
+    ``key`` must identify rows of ``df`` (for instance a text itself). Inside
+    the job each key travels as a pair of 64-bit hashes, so shuffled n-gram
+    and score rows never carry a long text; the keys are joined back once at
+    the end. A null key is never detected.
     """
-    grams = (_word_counts(df.where(F.col(text_col).isNotNull()), key, text_col)
-             .select(key, "n", F.explode(_ngrams(F.col("word"))).alias("ngram")))
+    hashes = [F.xxhash64(F.col(key)).alias("_h1"), F.xxhash64(F.lit("detect"), F.col(key)).alias("_h2")]
+    texts = df.where(F.col(text_col).isNotNull() & F.col(key).isNotNull()) \
+        .select(*hashes, F.col(text_col).alias("_text"))
+    grams = (_word_counts(texts, ["_h1", "_h2"], "_text")
+             .select("_h1", "_h2", "n", F.explode(_ngrams(F.col("word"))).alias("ngram")))
     scores = (grams.join(small_side(profile), "ngram")
-              .groupBy(key, "lang").agg(F.sum(F.col("n") * F.col("logp")).alias("score")))
-    best = scores.groupBy(key).agg(F.min_by("lang", F.struct(-F.col("score"), F.col("lang"))).alias("_best"))
-    keys = df.select(key).distinct()
-    return (keys.join(best, key, "left")
+              .groupBy("_h1", "_h2", "lang").agg(F.sum(F.col("n") * F.col("logp")).alias("score")))
+    best = scores.groupBy("_h1", "_h2").agg(
+        F.min_by("lang", F.struct(-F.col("score"), F.col("lang"))).alias("_best"))
+    keys = df.select(key).distinct().select(key, *hashes)
+    return (keys.join(best, ["_h1", "_h2"], "left")
             .select(key, F.coalesce(F.col("_best"), F.lit(UNKNOWN)).alias(out_col)))
