@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from social_signals.plans import chat, dashboard, posts, stored
 
@@ -86,3 +87,64 @@ def test_enrichment_chain_follows_its_laws(spark, odd):
             assert s["state"] == "undetected"
         by_text[(r["message"], s["language"])].add(s["state"])
     assert all(len(v) == 1 for v in by_text.values())
+
+
+def first_page_rows(base: str) -> dict:
+    import pyarrow.parquet as pq
+    first = {}
+    for row in pq.read_table(os.path.join(base, "page_feed.parquet")).to_pylist():
+        if row["post_id"] is not None and row["post_id"] not in first:
+            first[row["post_id"]] = row
+    return first
+
+
+def test_page_post_load_matches_python(spark, odd):
+    from social_signals.plans import enrichment
+    got = {r["post_id"]: r for r in enrichment.page_post_load(spark, odd).collect()}
+    first = first_page_rows(odd)
+    assert set(got) == set(first)
+    for post_id, row in first.items():
+        g = got[post_id]
+        reactions = dict(row["reactions"] or [])
+        for kind in ("haha", "like", "love", "sorry", "wow"):
+            assert g[f"num_{kind}"] == (reactions.get(kind) or 0)
+        assert (g["text"], g["likes"], g["shares"], g["link"]) == (row["text"], row["likes"], row["shares"], row["link"])
+        if row["text"] is None:
+            assert g["sentiment"] is None
+        else:
+            assert -1 <= g["sentiment"] <= 1 and g["language"] is not None
+
+
+def test_page_comment_load_matches_python(spark, odd):
+    from social_signals.plans import enrichment
+    expected = {}
+    for post_id, row in first_page_rows(odd).items():
+        for c in row["comments_full"] or []:
+            expected.setdefault((post_id, c["comment_id"]), (c["comment_text"], c["commenter_id"]))
+    got = {(r["post_id"], r["comment_id"]): r for r in enrichment.page_comment_load(spark, odd).collect()}
+    assert {k: (g["comment_text"], g["commenter_id"]) for k, g in got.items()} == expected
+    for g in got.values():
+        assert (g["sentiment"] is None) == (g["comment_text"] is None)
+
+
+def test_channel_next_id_follows_the_export_rows(spark, odd):
+    from social_signals.plans import channels
+    rows = len(pd.read_parquet(os.path.join(odd, "channel_export.parquet"), columns=["line_no"]))
+    assert channels.channel_next_id(spark, odd, first_id=7).collect()[0]["next_id"] == 7 + rows
+    assert channels.channel_message_load(spark, odd, first_id=7).count() == rows
+
+
+def test_post_timeline_matches_python(spark, odd):
+    import regex
+    raw = pd.read_parquet(os.path.join(odd, "scraped_posts.parquet"), columns=["id", "tweet", "username", "created_at"])
+    first = raw[raw["id"].notna()].drop_duplicates("id", keep="first")
+    counts = collections.Counter()
+    for row in first.itertuples(index=False):
+        if row.tweet is None or "patch" not in regex.findall(r"[\p{L}\p{N}_]+", row.tweet.lower()):
+            continue
+        hour = None if pd.isna(row.created_at) else int(row.created_at // 3_600_000 * 3600)
+        counts[(row.username, hour)] += 1
+    timeline = posts.post_timeline(spark, odd, query="patch", granularity="hour")
+    got = {(r["username"], r["hour"]): r["posts"]
+           for r in timeline.select("username", F.unix_seconds("bucket").alias("hour"), "posts").collect()}
+    assert got == dict(counts)
