@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 from social_signals.session import build_session
 
+# Collected timestamps become naive local datetimes; tests compare them with
+# UTC days and hours, so the test process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

@@ -116,3 +116,40 @@ def test_split_threads_and_union_sources(spark):
     union = search.union_sources([("posts", df.withColumn("t", F.lit(None)), ["id"], "text", "t"),
                                   ("other", other, ["a", "b"], "body", "t")])
     assert sorted(r["item"] for r in union.collect()) == ['{"a":"k","b":1}', '{"id":"1"}', '{"id":"2"}', '{"id":"3"}']
+
+
+def test_cross_platform_mentions_match_brute_force(spark, small):
+    from social_signals.operators.normalize import export_time
+    from social_signals.plans import stored
+    kws = [(set(py_terms(k["keyword"].strip())), k["overloaded"] or k["keyword"].strip().lower())
+           for k in read_input(spark, small, "watch_keywords").collect()]
+    first_post = {}
+    for r in stored.posts(spark, small).collect():
+        if r["tweet_id"] not in first_post or r["search_filter"] < first_post[r["tweet_id"]]["search_filter"]:
+            first_post[r["tweet_id"]] = r
+    export = read_input(spark, small, "channel_export").select(
+        "file_name", "line_no", "author_id", "posted", "content", export_time(F.col("posted")).alias("t"))
+    sources = {
+        "posts": [(k, r["tweet"], r["created_at"]) for k, r in first_post.items()],
+        "api_posts": [((r["twitter_handle"], r["tweet"]), r["tweet"], r["created_at"])
+                      for r in stored.api_posts(spark, small).collect()],
+        "page_posts": [(r["post_id"], r["text"], r["time"]) for r in stored.first_page_posts(spark, small).collect()],
+        "live_chat": [((r["streamer"], r["message_id"]), r["message"], r["formatted_date"])
+                      for r in stored.live_chat(spark, small).collect()],
+        "channel_messages": [((r["file_name"], r["line_no"], r["author_id"], r["posted"], r["content"]),
+                              r["content"], r["t"]) for r in export.collect()],
+    }
+    expected = collections.Counter()
+    for source, items in sources.items():
+        seen = set()
+        for item, text, time in items:
+            if time is None:
+                continue
+            have = set(py_terms(text))
+            for want, name in kws:
+                if want and want <= have and (item, time.date(), name) not in seen:
+                    seen.add((item, time.date(), name))
+                    expected[(time.date(), name, source)] += 1
+    got = {(r["day"], r["keyword"], r["source"]): r["mentions"]
+           for r in dashboard.cross_platform_keyword_mentions(spark, small).collect()}
+    assert got == dict(expected)
