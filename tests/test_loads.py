@@ -148,3 +148,21 @@ def test_post_timeline_matches_python(spark, odd):
     got = {(r["username"], r["hour"]): r["posts"]
            for r in timeline.select("username", F.unix_seconds("bucket").alias("hour"), "posts").collect()}
     assert got == dict(counts)
+
+
+def test_chat_language_backfill_updates_only_unknown_rows(spark, odd):
+    from social_signals.operators import language
+    from social_signals.plans import enrichment
+    live = stored.live_chat(spark, odd)
+    before = {(r["streamer"], r["message_id"]): r for r in live.collect()}
+    texts = live.where((F.col("language") == "UNKNOWN") & F.col("message").isNotNull()).select("message").distinct()
+    found = {r["message"]: r["language"] for r in
+             language.detect(texts, stored.detector_profile(spark, odd), "message", "message").collect()}
+    after = {(r["streamer"], r["message_id"]): r for r in enrichment.chat_language_backfill(spark, odd).collect()}
+    assert set(after) == set(before)
+    for key, old in before.items():
+        new = after[key]
+        if old["language"] == "UNKNOWN" and old["message"] is not None and found[old["message"]] != "UNKNOWN":
+            assert new["language"] == new["original_language"] == found[old["message"]]
+        else:
+            assert (new["language"], new["original_language"]) == (old["language"], old["original_language"])

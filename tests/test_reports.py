@@ -38,3 +38,21 @@ def test_pending_batch_pages_by_key_like_by_offset(spark, small):
         assert [r[0] for r in by_key] == list(range(offset + 1, offset + len(by_key) + 1))
         offset, after, pages = offset + len(by_key), (by_key[-1][1], by_key[-1][2]), pages + 1
     assert pages > 0
+
+
+def test_sentiment_report_scores_only_unscored_rows(spark, small):
+    from social_signals.operators import sentiment
+    rows = stored.posts(spark, small).collect()
+    scores = {r["tweet"]: r["sentiment"] for r in sentiment.score_texts(
+        stored.posts(spark, small).select("tweet"), stored.lexicon(spark, small), "tweet").collect()}
+    report = {(r["Search_Term"], r["Tweet_ID"]): r for r in dashboard.sentiment_report(spark, small).collect()}
+    assert len(report) == len(rows)
+    for r in rows:
+        got = report[(r["search_filter"], r["tweet_id"])]
+        unscored = all(r[c] is None for c in ("sentiment", "how_positive", "how_neutral", "how_negative"))
+        want = scores.get(r["tweet"]) if unscored else r["sentiment"]
+        assert got["Sentiment_Compound_Score"] == want and got["Sentiment_score"] is None
+        label = None if want is None else "Positive" if want >= 0.05 else "Negative" if want <= -0.05 else "Neutral"
+        assert got["Sentiment_Label"] == label
+        assert (got["Tweet_Text"], got["Users_Tagged"], got["User_ID"]) == \
+            (r["tweet"], r["twitter_handle"], r["twitter_name"])
