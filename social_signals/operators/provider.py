@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _run_batches(provider: Callable[[pd.DataFrame], pd.DataFrame], inputs: list[str], outputs: list[str]):
     def run(batches):
         for pdf in batches:
