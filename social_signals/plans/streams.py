@@ -38,25 +38,23 @@ def chat_replay_ingest(spark: SparkSession, base: str) -> DataFrame:
 def chat_volume_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per live channel and one-minute window: messages and distinct authors, streamed.
 
-    The live_chat table written by the ingest stream is read as a stream; the
-    window counts live in the checkpointed state, and each trigger rewrites
-    the complete result, so a restart never counts a message twice.
+    The live_chat table written by the ingest stream is read as a stream;
+    the window counts live in the checkpointed state (there is no lateness
+    limit, so no window is ever closed). Each trigger writes only the
+    windows it changed, with their full counts, into a folder named by its
+    batch id (a replayed batch overwrites its own folder); the result is the
+    newest version of every window, so a restart never counts a message
+    twice and no trigger rewrites windows it did not touch.
     """
     folder = stored.job_folder(spark, "chat_volume_windows")
     accounts = read_input(spark, base, "watch_accounts")
     table, _ = chat.ingest_live_chat(spark, base, accounts, f"{folder}/ingest")
     out = f"{folder}/windows"
     schema = spark.read.parquet(table).schema
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-
     for _ in range(2):
         stream = spark.readStream.schema(schema).parquet(table)
-        q = (chat.volume_windows(stream).writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", f"{folder}/_checkpoints/windows").trigger(availableNow=True).start())
-        chat.await_drained(q)
-    return spark.read.parquet(out)
+        chat.await_drained(chat.write_window_versions(stream, out, f"{folder}/_checkpoints/windows"))
+    return chat.newest_windows(spark, out)
 
 
 def chat_dedupe_bounded(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:

@@ -119,3 +119,28 @@ def volume_windows(live: DataFrame, width: str = "1 minute") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages"), F.size(F.collect_set("author_id")).cast("long")
                  .alias("authors"))
             .select("streamer", F.col("w.start").alias("window_start"), "messages", "authors"))
+
+
+WINDOW_VERSIONS = "streamer string, window_start timestamp, messages bigint, authors bigint, batch long"
+
+
+def write_window_versions(live: DataFrame, out: str, checkpoint: str, width: str = "1 minute") -> StreamingQuery:
+    """Stream ``volume_windows`` of ``live`` into ``out`` as window versions.
+
+    Each trigger writes only the windows it changed, with their full counts,
+    into ``<out>/batch=<id>``; a replayed batch overwrites its own folder.
+    With no watermark no window is ever closed, so late rows still count.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return (volume_windows(live, width).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def newest_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The newest version of every window written by ``write_window_versions``."""
+    versions = spark.read.schema(WINDOW_VERSIONS).parquet(out)
+    newest = F.max_by(F.struct("messages", "authors"), "batch")
+    return (versions.groupBy("streamer", "window_start").agg(newest.alias("v"))
+            .select("streamer", "window_start", "v.messages", "v.authors"))

@@ -81,3 +81,29 @@ def test_bounded_dedupe_drops_copies_within_the_watermark(spark):
          .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
     chat.await_drained(q)
     assert spark.table("bounded_test").count() == 1
+
+
+def test_window_versions_across_batches_and_a_restart_equal_batch(spark, small):
+    from pyspark.sql import functions as F
+    live = stored.live_chat(spark, small)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Rows of every minute are spread over three files, so later batches
+    # update windows that earlier batches already wrote.
+    part = F.pmod(F.xxhash64("message_id"), F.lit(3))
+    out, checkpoint = f"{folder}/windows", f"{folder}/ck"
+
+    def add_file(i):
+        live.where(part == i).coalesce(1).write.parquet(f"{folder}/live/part{i}")
+
+    def run():
+        stream = spark.readStream.schema(live.schema).option("maxFilesPerTrigger", 1) \
+            .option("recursiveFileLookup", "true").parquet(f"{folder}/live")
+        chat.await_drained(chat.write_window_versions(stream, out, checkpoint))
+
+    add_file(0)
+    add_file(1)
+    run()
+    add_file(2)
+    run()
+    assert rows(chat.newest_windows(spark, out)) == rows(chat.volume_windows(live))
+    assert spark.read.parquet(out).select("batch").distinct().count() >= 3
