@@ -166,3 +166,17 @@ def test_chat_language_backfill_updates_only_unknown_rows(spark, odd):
             assert new["language"] == new["original_language"] == found[old["message"]]
         else:
             assert (new["language"], new["original_language"]) == (old["language"], old["original_language"])
+
+
+def test_promotion_and_drain_of_empty_tables(spark, tmp_path):
+    from social_signals.operators import sentiment
+    from social_signals.plans.enrichment import drain_sentiment
+    staged = spark.createDataFrame([], "id string, target string, tweet string")
+    promoted = posts.promote(staged, str(tmp_path / "promote"))
+    assert promoted.count() == 0 and promoted.columns == staged.columns
+    table = spark.createDataFrame([], "search_filter string, tweet_id string, tweet string, language string, "
+                                      "sentiment double, how_positive double, how_neutral double, how_negative double")
+    lexicon = spark.createDataFrame([], "kind string, token string, weight double, label string")
+    report, final = drain_sentiment(table, lexicon, str(tmp_path / "drain"))
+    assert report == [] and final.count() == 0 and final.columns == table.columns
+    assert sentiment.score_texts(table.select("tweet"), lexicon, "tweet").count() == 0
