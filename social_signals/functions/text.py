@@ -1,16 +1,19 @@
 """Text column expressions: whitespace tokens, hashtags, terms, labels.
 
-All of them stay JVM-side except Unicode compatibility normalisation, which
-Spark lacks; that one runs as an Arrow-batched pandas UDF and only receives
-the texts that contain a non-ASCII character (ASCII text is already NFKC).
+All of them stay JVM-side. Spark has no Unicode compatibility normalisation
+function; it is called through ``reflect`` on the ICU library that Spark
+ships, and only for texts that contain a non-ASCII character (ASCII text is
+already NFKC). Where ICU is not on the class path, an Arrow-batched pandas
+UDF does the same for those texts.
 """
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,14 +66,56 @@ def _nfkc_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_nfkc_strip, na_action="ignore")
 
 
+# ICU's static NFC/NFKC composition: compose(text, compat=True) is NFKC.
+ICU_NORMALIZER, ICU_COMPOSE = "com.ibm.icu.text.Normalizer", "compose"
+
+
+@functools.cache
+def combining_marks_pattern() -> str:
+    """A regex class of every code point with a non-zero canonical combining
+    class, built from the Unicode database as ranges."""
+    ranges, start, prev = [], None, None
+    for cp in range(0x110000):
+        if unicodedata.combining(chr(cp)):
+            if start is None:
+                start = cp
+            prev = cp
+        elif start is not None:
+            ranges.append((start, prev))
+            start = None
+    if start is not None:
+        ranges.append((start, prev))
+    return "[" + "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}"
+                         for a, b in ranges) + "]"
+
+
+@functools.cache
+def _icu_available(application_id: str) -> bool:
+    spark = SparkSession.getActiveSession()
+    probe = F.reflect(F.lit(ICU_NORMALIZER), F.lit(ICU_COMPOSE), F.lit("\uff41"), F.lit(True))
+    try:
+        return spark.range(1).select(probe.alias("n")).first()["n"] == "a"
+    except Exception:
+        return False
+
+
+def _nfkc_jvm(c: Column) -> Column:
+    normal = F.reflect(F.lit(ICU_NORMALIZER), F.lit(ICU_COMPOSE), c, F.lit(True))
+    stripped = F.when(normal == c, c).otherwise(F.regexp_replace(normal, combining_marks_pattern(), ""))
+    return F.when(c.isNotNull(), stripped)
+
+
 def compatibility_normalized(text: Column | str) -> Column:
     """NFKC; combining marks are dropped only when NFKC changed the text.
 
-    Rows without a non-ASCII character reach Python as nulls, so the UDF
-    only costs anything for the texts it can change.
+    Only texts with a non-ASCII character are normalised; the others pass
+    through unchanged (and a null stays null).
     """
     c = _col(text)
     non_ascii = F.octet_length(c) != F.length(c)
+    spark = SparkSession.getActiveSession()
+    if spark is not None and _icu_available(spark.sparkContext.applicationId):
+        return F.when(non_ascii, _nfkc_jvm(c)).otherwise(c)
     return F.coalesce(_nfkc_batch(F.when(non_ascii, c)), c)
 
 

@@ -1,4 +1,4 @@
-"""Plan shape: no cartesian products, no row-at-a-time Python, and results
+"""Plan shape: no cartesian products, no Python in the report plans, and results
 that do not depend on the number of shuffle partitions."""
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ REPORTS = [
     dashboard.term_map, dashboard.hashtag_trends_daily, dashboard.cross_platform_keyword_mentions,
     pages.top_commenters, enrichment.sentiment_scores, enrichment.aspect_rollup, enrichment.enrichment_backlog,
 ]
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=lambda j: j.__name__)
-def test_plan_has_no_cartesian_product_or_row_python(spark, small, job):
+def test_plan_has_no_cartesian_product_or_python(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan

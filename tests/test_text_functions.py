@@ -69,3 +69,13 @@ def test_legacy_scores_round_trip(spark):
     back = df.select(*legacy.scores_from_text([F.col(c) for c in "abcd"])).collect()
     assert list(back[0]) == [None, None, None, None]
     assert list(back[1]) == [-1.0, 0.2, 0.5, 0.3]
+
+
+def test_jvm_and_python_normalisation_agree(spark):
+    from social_signals.functions import text
+    samples = ["ｆｕｌｌｗｉｄｔｈ", "ﬁne", "café", "café", "Ⅻ", "①②", "plain", None, "ǅ", "ẛ̣",
+               "한국어", "⁵", "ｶﾞ", "é̂", "x⃝", ""]
+    df = spark.createDataFrame([(s,) for s in samples], "t string")
+    got = df.select("t", text._nfkc_jvm(F.col("t")).alias("jvm"), text._nfkc_batch(F.col("t")).alias("py")).collect()
+    for r in got:
+        assert r["jvm"] == r["py"] == text._nfkc_strip(r["t"])
