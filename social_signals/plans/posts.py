@@ -191,23 +191,28 @@ def stage_keyword_hits(spark: SparkSession, base: str) -> DataFrame:
     """Keyword search hits, once per post, enriched and placed.
 
     ``target`` is 'roots' for a root, 'replies' for a reply whose root is a
-    staged root, and 'orphans' for the other replies.
+    staged root, and 'orphans' for the other replies. The first row per id
+    and the placed posts are written once each, so the scan, the keyed
+    aggregate and the root join run once although scoring, the keyword index
+    and the placement all read them.
     """
+    folder = stored.job_folder(spark, "keyword_hits")
     raw = read_input(spark, base, "scraped_posts", ordered=True,
                      columns=["id", "conversation_id", "created_at", "search", "tweet"])
     hits = raw.where(~F.coalesce(F.col("search").startswith("from:"), F.lit(False)) & F.col("id").isNotNull())
-    posts = keys.first_per_key(hits, ["id"]).drop(ORDER)
+    posts = stored.write_snapshot(keys.first_per_key(hits, ["id"]).drop(ORDER), f"{folder}/hits")
     root = is_root(F.col("conversation_id"), F.col("id"))
     roots = posts.where(root).select(F.col("id").alias("_root"))
     placed = posts.join(roots, posts["conversation_id"] == roots["_root"], "left")
     target = F.when(root, F.lit("roots")).when(F.col("_root").isNotNull(), F.lit("replies")) \
         .otherwise(F.lit("orphans"))
-    staged = placed.select("id", "conversation_id", from_epoch_millis(F.col("created_at")).alias("created_at"),
-                           F.col("search").alias("search_filter"), target.alias("target"), "tweet",
-                           hashtags("tweet").alias("hashtags_modif"))
+    staged = stored.write_snapshot(
+        placed.select("id", "conversation_id", from_epoch_millis(F.col("created_at")).alias("created_at"),
+                      F.col("search").alias("search_filter"), target.alias("target"), "tweet",
+                      hashtags("tweet").alias("hashtags_modif")),
+        f"{folder}/placed")
     index = key_words(staged, "id", "tweet", read_input(spark, base, "watch_keywords"))
-    scored = sentiment.with_scores(staged.join(index, "id", "left"), "tweet",
-                                   read_input(spark, base, "lexicon"))
+    scored = sentiment.with_scores(staged, "tweet", read_input(spark, base, "lexicon")).join(index, "id", "left")
     return scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment")))
 
 
