@@ -86,12 +86,23 @@ def build_posts(spark: SparkSession, base: str) -> DataFrame:
     return keys.first_per_key(valid, ["search_filter", "tweet_id"]).select(*normalize.POSTS_COLUMNS)
 
 
+def first_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Scraped posts once per non-null ``id``: the first row in table order.
+
+    Stored once per session and input folder, so the search and index jobs
+    that all start from it share one keyed aggregate over the scraped posts.
+    """
+    return materialized(spark, base, "first_posts", build_first_posts)
+
+
+def build_first_posts(spark: SparkSession, base: str) -> DataFrame:
+    raw = read_input(spark, base, "scraped_posts", ordered=True)
+    return keys.first_per_key(raw.where(F.col("id").isNotNull()), ["id"]).drop(ORDER)
+
+
 def distinct_posts(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     """Scraped posts by distinct non-null ``id``, values from the first row."""
-    raw = read_input(spark, base, "scraped_posts", ordered=True,
-                     columns=sorted(set(columns) | {"id"}))
-    return keys.first_per_key(raw.where(F.col("id").isNotNull()), ["id"]).select("id", *[
-        c for c in columns if c != "id"])
+    return first_posts(spark, base).select("id", *[c for c in columns if c != "id"])
 
 
 # ---------------------------------------------------------------- chat
