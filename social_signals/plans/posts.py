@@ -52,8 +52,8 @@ def thread_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _post_ids(spark: SparkSession, base: str) -> DataFrame:
-    return (read_input(spark, base, "scraped_posts", columns=["id"])
-            .where(F.col("id").isNotNull()).distinct())
+    """Every non-null scraped post id, once (read from the stored first posts)."""
+    return stored.first_posts(spark, base).select("id")
 
 
 def orphan_replies(spark: SparkSession, base: str) -> DataFrame:
