@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from social_signals.plans import chat, dashboard, enrichment, pages, posts
+from social_signals.plans import channels, chat, dashboard, enrichment, pages, posts
 
 REPORTS = [
     chat.streamer_daily_activity, chat.first_time_chatters, chat.chat_sessions, chat.chat_lateness_profile,
@@ -13,6 +13,8 @@ REPORTS = [
     posts.watchlist_match, posts.keyword_index, posts.phrase_search, posts.orphan_replies, posts.post_timeline,
     dashboard.term_map, dashboard.hashtag_trends_daily, dashboard.cross_platform_keyword_mentions,
     pages.top_commenters, enrichment.sentiment_scores, enrichment.aspect_rollup, enrichment.enrichment_backlog,
+    dashboard.term_counts, dashboard.top_terms, dashboard.channel_word_counts, posts.post_hashtag_bridge,
+    channels.emoji_usage, channels.channel_daily_activity,
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -25,7 +27,8 @@ def test_plan_has_no_cartesian_product_or_python(spark, small, job):
 
 
 @pytest.mark.parametrize("job", [chat.chat_sessions, chat.chat_lateness_profile, posts.keyword_index,
-                                 dashboard.top_terms, enrichment.aspect_rollup, chat.first_time_chatters],
+                                 dashboard.top_terms, enrichment.aspect_rollup, chat.first_time_chatters,
+                                 channels.emoji_usage, dashboard.cross_platform_keyword_mentions],
                          ids=lambda j: j.__name__)
 def test_results_do_not_depend_on_partition_count(spark, small, job):
     results = []
