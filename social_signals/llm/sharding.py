@@ -77,7 +77,12 @@ def pack(sizes: list[int], capacity: int) -> list[int]:
 
 
 def pack_evenly(sizes: list[int], shards: int) -> list[int]:
-    """``pack`` with the least capacity, to a thousandth, that needs at most ``shards`` bins."""
+    """``pack`` with the least capacity, to a thousandth, that needs at most ``shards`` bins.
+
+    A size that outweighs an even share of what is left has a bin of its own.
+    """
+    if shards > 1 and sizes and sizes[0] * shards > sum(sizes):
+        return [0, *(1 + n for n in pack_evenly(sizes[1:], shards - 1))]
     low, high = max(1, -(-sum(sizes) // shards)), max(1, sum(sizes))
     best = [0] * len(sizes)
     step = max(1, low // 1000)
