@@ -121,10 +121,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(small_side(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = written(large.where("a <> b").distinct(), "links")
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(small_side(least), "a")
+        small = large.join(least, "a")
         links = written(small.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
                         .union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -183,11 +182,11 @@ def _link(docs: DataFrame, doc_id: str, text: str, members: DataFrame, nodes: Da
         turn += 1
         # Other members lead the buckets in which some texts are still apart.
         placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        order = F.xxhash64(F.lit(turn), "bucket", "node")
-        apart = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.min_by("node", order).alias("one"), F.max_by("node", order).alias("two"))
-                 .where("low <> high"))
-        leaders = written(apart.select("bucket", F.explode(F.array("one", "two")).alias("leader")), "leaders")
+        picks = [pick("node", F.xxhash64(F.lit(2 * turn + n), "bucket", "node")).alias(f"{pick.__name__}_{n}")
+                 for n in (0, 1) for pick in (F.min_by, F.max_by)]
+        apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), *picks).where("low <> high")
+        chosen = F.array_distinct(F.array(*[F.col(f"{pick}_{n}") for n in (0, 1) for pick in ("min_by", "max_by")]))
+        leaders = written(apart.select("bucket", F.explode(chosen).alias("leader")), "leaders")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
