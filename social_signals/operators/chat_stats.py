@@ -105,16 +105,20 @@ def moderation_actions(events: DataFrame) -> DataFrame:
                  .alias("events")))
 
 
-def distinct_authors_approx(live: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Per (streamer, day): distinct authors estimated by an HLL sketch.
+def distinct_authors_approx(live: DataFrame, lg_config_k: int = 14, exact_below: int = 110) -> DataFrame:
+    """Per (streamer, day): distinct authors, estimated by an HLL sketch if there are many.
 
-    The sketch keeps exact coupons for small counts and mergeable registers
-    beyond, so partial sketches combine map-side; lgConfigK 14 gives a
-    relative standard error near 0.8%, so a 5% error is a six-sigma event.
+    Partial sketches combine map-side; lgConfigK 14 gives a relative standard
+    error near 0.8%, so a 5% error is a six-sigma event. Groups estimated at
+    ``exact_below`` or fewer are counted exactly.
     """
-    return (live.where(F.col("author_id").isNotNull())
-            .groupBy("streamer", F.to_date("formatted_date").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k)).alias("authors")))
+    group = ["streamer", "day"]
+    authors = live.where(F.col("author_id").isNotNull()).select("streamer", F.to_date("formatted_date").alias("day"), "author_id")
+    estimated = authors.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_config_k)).alias("authors"))
+    few = estimated.where(F.col("authors") <= exact_below).select(*[F.col(c).alias(f"_{c}") for c in group])
+    same = F.col("streamer").eqNullSafe(F.col("_streamer")) & F.col("day").eqNullSafe(F.col("_day"))
+    exact = authors.join(few, same, "left_semi").groupBy(*group).agg(F.count_distinct("author_id").alias("authors"))
+    return estimated.where(F.col("authors") > exact_below).unionByName(exact)
 
 
 def wordy_messages(live: DataFrame, min_pieces: int = 10) -> DataFrame:

@@ -23,7 +23,6 @@ from social_signals.operators.keys import small_side
 
 UNKNOWN = "UNKNOWN"
 SCALE = 1_000_000
-MAX_LABELS = 1000
 WORD_PATTERN = r"\p{L}+"
 
 
@@ -59,14 +58,12 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", label_col: str = "
     counts = (_word_counts(rows, ["lang"], "text")
               .select("lang", "n", F.explode(_ngrams(F.col("word"))).alias("ngram"))
               .groupBy("ngram", "lang").agg(F.sum("n").alias("c"))).checkpoint()
-    # One small job: the total per label (at most MAX_LABELS + 1 rows) and,
+    # One small job: the total per label and,
     # in a row with no label, the vocabulary size.
-    per_label = counts.groupBy("lang").agg(F.sum("c").alias("v")).limit(MAX_LABELS + 1)
+    per_label = counts.groupBy("lang").agg(F.sum("c").alias("v"))
     vocab_row = counts.agg(F.count_distinct("ngram").alias("v")).select(F.lit(None).cast("string").alias("lang"), "v")
     stats = per_label.unionByName(vocab_row).collect()
     totals = {r["lang"]: r["v"] for r in stats if r["lang"] is not None}
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
     vocab = next(r["v"] for r in stats if r["lang"] is None)
     denominators = {lang: total + vocab for lang, total in totals.items()}
     by_gram = counts.groupBy("ngram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "c"))).alias("m"))

@@ -86,7 +86,7 @@ def in_range(ts: Column, since: dt.datetime, until: dt.datetime) -> Column:
 
 def in_lookback(ts: Column, as_of: dt.datetime, last_days: int) -> Column:
     """From midnight ``last_days`` days before ``as_of`` up to ``as_of`` (excluded)."""
-    start = dt.datetime.combine((as_of - dt.timedelta(days=last_days)).date(), dt.time())
+    start = dt.datetime.combine((as_of - dt.timedelta(days=last_days)).date(), dt.time(), as_of.tzinfo)
     return in_range(ts, start, as_of)
 
 

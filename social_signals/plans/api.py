@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_signals.functions.text import hashtags
-from social_signals.operators import keys
 from social_signals.plans import stored
 from social_signals.sources.tables import read_input
 
@@ -17,13 +16,24 @@ COUNTERS = {"num_rts": "retweet_count", "num_likes": "like_count",
             "num_replies": "reply_count", "num_quotes": "quote_count"}
 
 
-def api_post_load(spark: SparkSession, base: str) -> DataFrame:
-    """Replay archived API responses into per-tenant api_posts, once per handle and text."""
-    batch = stored.api_posts(spark, base)
-    empty = spark.createDataFrame([], batch.schema)
-    new_rows, _ = keys.insert_new(empty, batch, API_KEY)
+def api_post_load(spark: SparkSession, base: str, stored_posts: DataFrame | None = None) -> DataFrame:
+    """Replay archived API responses into per-tenant api_posts, once per handle and text.
+
+    Given the posts stored so far, only posts with new keys are added.
+    """
     folder = f"{stored.job_folder(spark, 'api_posts')}/api_posts"
-    return stored.write_snapshot(new_rows, folder, partition_by=["tenant"])
+    return stored.load_into(stored_posts, stored.api_posts(spark, base), API_KEY, folder, partition_by=["tenant"])
+
+
+def api_hashtag_bridge(spark: SparkSession, base: str, stored_tags: DataFrame | None = None) -> DataFrame:
+    """Every tag of every stored API post, keyed by handle, text and tag.
+
+    Given the tags stored so far, only new ones are added.
+    """
+    tags = (stored.api_posts(spark, base).select("tenant", "twitter_handle", "tweet", F.explode("hashtags").alias("hashtag"))
+            .distinct())
+    folder = f"{stored.job_folder(spark, 'api_hashtags')}/api_hashtags"
+    return stored.load_into(stored_tags, tags, [*API_KEY, "hashtag"], folder, partition_by=["tenant"])
 
 
 def latest_snapshots(snapshots: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -53,7 +63,7 @@ def refresh_engagement(posts: DataFrame, snapshots: DataFrame, as_of: dt.datetim
 
 
 def engagement_refresh(spark: SparkSession, base: str,
-                       as_of: dt.datetime = dt.datetime(2024, 4, 1)) -> DataFrame:
+                       as_of: dt.datetime = dt.datetime(2024, 4, 1, tzinfo=dt.UTC)) -> DataFrame:
     """Counters of api_posts created in the last 30 days, from the latest good snapshot."""
     posts = stored.api_posts(spark, base)
     snaps = read_input(spark, base, "engagement_snapshots")

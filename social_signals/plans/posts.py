@@ -6,23 +6,57 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from social_signals.functions.text import hashtags, sentiment_label
 from social_signals.functions.time import from_epoch_millis
 from social_signals.operators import keys, search, sentiment
-from social_signals.operators.normalize import clean_roster, is_root
+from social_signals.operators.normalize import POSTS_COLUMNS, clean_roster, is_root, normalize_scraped_posts
 from social_signals.plans import stored
+from social_signals.schemas import SCRAPED_POSTS
 from social_signals.sources.tables import ORDER, read_input
 
 POST_KEY = ["search_filter", "tweet_id"]
 
 
-def scraped_post_load(spark: SparkSession, base: str) -> DataFrame:
-    """Normalise scraped posts into ``posts``, once per search filter and post."""
-    batch = stored.posts(spark, base)
-    empty = spark.createDataFrame([], batch.schema)
-    new_rows, _ = keys.insert_new(empty, batch, POST_KEY)
-    return stored.write_snapshot(new_rows, f"{stored.job_folder(spark, 'posts')}/posts")
+def scraped_post_load(spark: SparkSession, base: str, stored_posts: DataFrame | None = None) -> DataFrame:
+    """Normalise scraped posts into ``posts``, once per search filter and post.
+
+    Given the posts stored so far, only posts with new keys are added.
+    """
+    return stored.load_into(stored_posts, stored.posts(spark, base), POST_KEY, f"{stored.job_folder(spark, 'posts')}/posts")
+
+
+def archive_lines(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(candidates, rejected)`` of archived post lines; lines of white space are in neither.
+
+    A candidate is one complete JSON object with a link and a text. Its search
+    is the archived account, taken from the file's name.
+    """
+    fields = T.StructType([*SCRAPED_POSTS.fields, T.StructField("_broken", T.StringType())])
+    line = F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))
+    parsed = archives.where(F.length(line) > 0).withColumn(
+        "post", F.from_json(line, fields, {"columnNameOfCorruptRecord": "_broken"}))
+    good = (line.startswith("{") & line.endswith("}") & F.col("post._broken").isNull()
+            & F.col("post.link").isNotNull() & F.col("post.tweet").isNotNull())
+    parsed = parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
+    account = F.regexp_extract("file_name", r"([^/]*?)(?:\.json)?$", 1)
+    posts = parsed.where("_good").select(
+        *[account.alias(c) if c == "search" else F.col(f"post.{c}").alias(c) for c in SCRAPED_POSTS.names],
+        F.struct("file_name", "line_no").alias(ORDER))
+    return posts, parsed.where("not _good").select("file_name", "line_no", "line")
+
+
+def archive_post_replay(spark: SparkSession, base: str, stored_posts: DataFrame | None = None) -> DataFrame:
+    """Load posts from saved JSON archives of single accounts into ``posts``.
+
+    Broken lines are set aside with their file name and line number.
+    """
+    candidates, rejected = archive_lines(read_input(spark, base, "post_archives"))
+    folder = stored.job_folder(spark, "archive_posts")
+    stored.write_snapshot(rejected, f"{folder}/rejected_lines")
+    first = keys.first_per_key(normalize_scraped_posts(candidates), POST_KEY).select(*POSTS_COLUMNS)
+    return stored.load_into(stored_posts, first, POST_KEY, f"{folder}/posts")
 
 
 def load_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -90,8 +124,8 @@ def post_hashtag_bridge(spark: SparkSession, base: str) -> DataFrame:
     return kept
 
 
-def cascade_delete(spark: SparkSession, base: str, since: dt.datetime = dt.datetime(2024, 1, 1),
-                   until: dt.datetime = dt.datetime(2024, 2, 1)) -> DataFrame:
+def cascade_delete(spark: SparkSession, base: str, since: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.UTC),
+                   until: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=dt.UTC)) -> DataFrame:
     """Delete roots created in ``[since, until)`` with their tags, replies and replies' tags.
 
     Writes the surviving posts and bridge as new snapshots and returns one
@@ -132,8 +166,8 @@ def replies_to_account(spark: SparkSession, base: str, handle: str = "city_desk"
 
 
 def posts_in_period(spark: SparkSession, base: str,
-                    since: dt.datetime = dt.datetime(2024, 2, 1), until: dt.datetime = dt.datetime(2024, 3, 1),
-                    as_of: dt.datetime = dt.datetime(2024, 3, 31, 12), last_days: int = 7) -> DataFrame:
+                    since: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=dt.UTC), until: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=dt.UTC),
+                    as_of: dt.datetime = dt.datetime(2024, 3, 31, 12, tzinfo=dt.UTC), last_days: int = 7) -> DataFrame:
     """Posts in a half-open date range, and in a look-back of N days to midnight."""
     raw = read_input(spark, base, "scraped_posts", columns=["id", "created_at"]).where(F.col("id").isNotNull())
     ts = from_epoch_millis(F.col("created_at"))

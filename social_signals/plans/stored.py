@@ -38,11 +38,19 @@ def write_snapshot(df: DataFrame, folder: str, partition_by: list[str] | None =
     return df.sparkSession.read.parquet(folder).select(*df.columns)
 
 
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
+def input_version(spark: SparkSession, base: str) -> tuple[int, int]:
+    """Changes whenever a file below ``base`` is added, replaced or removed.
+
+    Spark lists the files and sums hashes of their path, size and time; their
+    content is not read and the list never reaches the driver process.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count(F.lit(1)).alias("files"), F.sum(state).alias("state")).first()
+    return found["files"], int(found["state"] or 0)
 
 
-_TABLES: dict[tuple[str, str, str], DataFrame] = {}
+_TABLES: dict[tuple[str, str, str], tuple[tuple[int, int], DataFrame]] = {}
 
 
 def materialized(spark: SparkSession, base: str, name: str,
@@ -52,20 +60,24 @@ def materialized(spark: SparkSession, base: str, name: str,
     Downstream jobs read stored tables, as they would in production: the
     first use writes the table as Parquet below ``spark.checkpoint.dir`` (so
     later scans prune columns and push filters down, and the lineage is cut)
-    and later uses in the same session read that snapshot. Without a
-    checkpoint folder the table is persisted instead.
+    and later uses in the same session read that snapshot, until the input
+    files change.
+    """
+    memo, version = (spark.sparkContext.applicationId, base, name), input_version(spark, base)
+    if memo not in _TABLES or _TABLES[memo][0] != version:
+        folder = f"{checkpoint_root(spark)}/social_signals/stored-{uuid.uuid4().hex[:12]}/{name}"
+        _TABLES[memo] = version, write_snapshot(build(spark, base), folder)
+    return _TABLES[memo][1]
+
+
+def load_into(stored_rows: DataFrame | None, batch: DataFrame, key: list[str], folder: str,
+              partition_by: list[str] | None = None) -> DataFrame:
+    """The stored table after a load: its rows, unchanged, and the batch's rows with new keys.
+
+    ``batch`` holds one row per key. A first load has no stored rows to compare with.
     """
-    memo = (spark.sparkContext.applicationId, base, name)
-    if memo not in _TABLES:
-        df = build(spark, base)
-        try:
-            root = checkpoint_root(spark)
-        except RuntimeError:
-            _TABLES[memo] = df.persist()
-        else:
-            folder = f"{root}/social_signals/stored-{uuid.uuid4().hex[:12]}/{name}"
-            _TABLES[memo] = write_snapshot(df, folder)
-    return _TABLES[memo]
+    table = batch if stored_rows is None else keys.insert_new(stored_rows, batch, key)[1]
+    return write_snapshot(table, folder, partition_by=partition_by)
 
 
 # ---------------------------------------------------------------- posts
@@ -248,30 +260,24 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "lexicon")
 
 
-DETECTOR_LANGUAGES = ("de", "en", "es", "fr", "pt")
-
-
-_PROFILES: dict[tuple[str, str], DataFrame] = {}
+_PROFILES: dict[tuple[str, str], tuple[tuple[int, int], DataFrame]] = {}
 
 
 def detector_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Language profiles fitted on the shared documents and labelled posts.
+    """Language profiles fitted on the labelled chat-like texts.
 
     The fitted profile is a checkpointed table; it is fitted once per
-    session and input folder and reused by every job that detects language.
+    session and input folder and reused by every job that detects language,
+    until the input files change.
     """
-    memo = (spark.sparkContext.applicationId, base)
-    if memo not in _PROFILES:
-        _PROFILES[memo] = _fit_detector(spark, base)
-    return _PROFILES[memo]
+    memo, version = (spark.sparkContext.applicationId, base), input_version(spark, base)
+    if memo not in _PROFILES or _PROFILES[memo][0] != version:
+        _PROFILES[memo] = version, _fit_detector(spark, base)
+    return _PROFILES[memo][1]
 
 
 def _fit_detector(spark: SparkSession, base: str) -> DataFrame:
-    docs = read_input(spark, base, "documents", columns=["text", "lang"])
-    labelled_posts = (read_input(spark, base, "scraped_posts", columns=["tweet", "language"])
-                      .where(F.col("language").isin(*DETECTOR_LANGUAGES))
-                      .select(F.col("tweet").alias("text"), F.col("language").alias("lang")))
-    return language.fit_profiles(docs.unionByName(labelled_posts))
+    return language.fit_profiles(read_input(spark, base, "labelled_texts"), "text", "language")
 
 
 def job_folder(spark: SparkSession, job: str) -> str:

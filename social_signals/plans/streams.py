@@ -57,15 +57,13 @@ def chat_volume_windows(spark: SparkSession, base: str) -> DataFrame:
     return chat.newest_windows(spark, out)
 
 
-def chat_dedupe_bounded(spark: SparkSession, base: str, delay: str = "1 day") -> DataFrame:
-    """Live chat with redelivered copies dropped using only bounded (watermarked) state."""
+def chat_dedupe_bounded(spark: SparkSession, base: str, delay: str = "7 days") -> DataFrame:
+    """Live chat without copies of messages that arrived in the last ``delay``."""
     folder = stored.job_folder(spark, "chat_dedupe_bounded")
     accounts = read_input(spark, base, "watch_accounts")
     channels = keys.small_side(normalize.live_channels(accounts))
     events = chat.event_stream(spark, base)
     live = events.join(channels, events["url"] == channels["streamer"], "left_semi")
     rows = normalize.normalize_live_chat(live).where(F.size("reasons") == 0).select(*LIVE_CHAT_COLUMNS)
-    deduped = chat.dedupe_within_watermark(rows, delay)
-    chat.await_drained(chat.append_files(deduped, f"{folder}/live_chat", f"{folder}/_checkpoints/live_chat",
-                             "live_chat_bounded"))
+    chat.await_drained(chat.write_recent_distinct(rows, f"{folder}/live_chat", f"{folder}/_checkpoints/live_chat", delay))
     return spark.read.parquet(f"{folder}/live_chat").select(*LIVE_CHAT_COLUMNS)

@@ -196,7 +196,21 @@ DOCUMENTS = T.StructType([
     T.StructField("n_chars", T.LongType()),
 ])
 
+LABELLED_TEXTS = T.StructType([
+    T.StructField("text_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("language", T.StringType()),
+])
+
+POST_ARCHIVES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 INPUTS = {
+    "post_archives": POST_ARCHIVES,
+    "labelled_texts": LABELLED_TEXTS,
     "chat_events": CHAT_EVENTS,
     "scraped_posts": SCRAPED_POSTS,
     "api_responses": API_RESPONSES,

@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from social_signals import schemas
@@ -103,14 +104,26 @@ def mark_processed(target: DataFrame, done: DataFrame, key: str, flag: str = "pr
                            if c == flag else F.col(c) for c in target.columns])
 
 
-def dedupe_within_watermark(live: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop copies by (streamer, message_id) keeping state for ``delay`` only.
+def write_recent_distinct(live: DataFrame, out: str, checkpoint: str, delay: str = "7 days") -> StreamingQuery:
+    """Stream ``live`` into ``out`` without copies of messages stored in the last ``delay``.
 
-    State is bounded by the watermark: a copy arriving later than ``delay``
-    after the newest event seen may pass again, and rows older than the
-    watermark are dropped as late.
+    What counts is when a message arrived, not when it was sent: a new message
+    is kept however late it comes, and a copy passes again only if it arrives
+    more than ``delay`` after the original was stored. Each trigger writes its
+    own folder ``<out>/batch=<id>`` and compares with earlier batches only, so
+    a repeated trigger overwrites what it wrote before.
     """
-    return live.withWatermark("formatted_date", delay).dropDuplicatesWithinWatermark(LIVE_KEY)
+    stored = T.StructType([*live.schema.fields, T.StructField("arrived", T.TimestampType()), T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(LIVE_KEY)
+        if batch_id:
+            recent = (batch.sparkSession.read.schema(stored).parquet(out)
+                      .where((F.col("batch") < batch_id) & (F.col("arrived") >= F.current_timestamp() - F.expr(f"INTERVAL {delay}"))))
+            new = new.join(recent.select(*LIVE_KEY), LIVE_KEY, "left_anti")
+        new.select(*live.columns, F.current_timestamp().alias("arrived")).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return live.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def volume_windows(live: DataFrame, width: str = "1 minute") -> DataFrame:

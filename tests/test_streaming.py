@@ -70,17 +70,22 @@ def test_redelivery_after_restart_is_stored_once(spark):
     assert got == ["m1", "m2", "m3"]
 
 
-def test_bounded_dedupe_drops_copies_within_the_watermark(spark):
+def test_bounded_dedupe_keeps_late_messages_and_drops_recent_copies(spark):
     author = ("1", "ann", False, False, False)
-    rows = [("https://live.example.net/x", "c", 1_704_067_200_000_000, "m1", "text_message", "hello", author)] * 3
-    live = normalize_live_chat(_events(spark, rows)).drop("reasons")
+    day = 86_400_000_000
+    event = lambda name, at: ("https://live.example.net/x", "c", at, name, "text_message", "hello", author)
+    now = 1_710_000_000_000_000
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    live.write.parquet(f"{folder}/in")
-    stream = spark.readStream.schema(live.schema).parquet(f"{folder}/in")
-    q = (chat.dedupe_within_watermark(stream).writeStream.format("memory").queryName("bounded_test")
-         .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start())
-    chat.await_drained(q)
-    assert spark.table("bounded_test").count() == 1
+
+    def deliver(number, rows):
+        live = normalize_live_chat(_events(spark, rows)).drop("reasons")
+        live.coalesce(1).write.parquet(f"{folder}/in/delivery={number}")
+        stream = spark.readStream.schema(live.schema).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
+        chat.await_drained(chat.write_recent_distinct(stream, f"{folder}/out", f"{folder}/ck"))
+        return sorted(r.message_id for r in spark.read.parquet(f"{folder}/out").collect())
+
+    assert deliver(1, [event("m1", now)] * 3) == ["m1"]
+    assert deliver(2, [event("m2", now - 35 * day), event("m1", now)]) == ["m1", "m2"]
 
 
 def test_window_versions_across_batches_and_a_restart_equal_batch(spark, small):
