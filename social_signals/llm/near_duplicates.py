@@ -5,9 +5,10 @@ Poisson process of arrivals; each arrival picks one of the signature's slots,
 and a slot keeps the shingle that arrived first. Drawing stops once no further
 arrival can be the first anywhere. Two texts agree in a slot with the
 probability Jaccard similarity of their weighted shingles. Texts that agree in
-a band of slots are compared with the bucket's best-connected text, then
-buckets that still hold unconnected texts are tried again with other members,
-until a round finds no new link. A link is kept if the texts share at least
+a band of slots are compared with the bucket's best-connected text. Buckets that
+still hold unconnected texts are then compared in full if few texts are outside
+the largest component; the others are split by further bands and compared with
+several of their texts, until a turn finds no new link. A link is kept if the texts share at least
 ``SIMILARITY`` of their distinct shingles. Linked texts form classes.
 
 Equal texts are one node from the start, so a text copied many times costs no
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from social_signals.llm.common import read_table, utf8, word_hashes, written
-from social_signals.operators.keys import small_side
+from social_signals.operators.keys import BROADCAST_ROW_LIMIT, small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one band with probability 0.9998.
 BANDS, ROWS = 16, 4
+# A bucket with up to so many texts outside its largest component is compared in full, a larger one is split.
+FULL = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -113,18 +116,20 @@ def text_node(text: str = "text") -> Column:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of links (a, b): node, root (the smallest node it reaches).
 
-    Each turn hooks a node's larger neighbours, then its smaller ones, to the
-    smallest of them, until nothing changes; the links are written each turn.
+    A root itself has no row. Each turn hooks a node's larger neighbours, then
+    its smaller ones, to the smallest of them, until nothing changes; the links
+    are written each turn, and their count decides how the next turn joins.
     """
-    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    state = None
+    links, state = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), None
     while True:
+        few = state is not None and 2 * state[0] <= BROADCAST_ROW_LIMIT
+        side = F.broadcast if few else lambda table: table
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
+        large = both.where("b > a").join(side(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        links = written(small.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        small = large.join(side(least), "a").where("b <> m")
+        links = written(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
                         .union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
@@ -160,33 +165,69 @@ def _link(docs: DataFrame, doc_id: str, text: str, members: DataFrame, nodes: Da
     found = keyed.join(wanted, (F.col("own") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
     sets = written(found.select(F.col("own").alias("node"), _shingle_set("text").alias("set")).dropDuplicates(["node"]), "shingles")
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    ranked = members.join(degree, "node")
-    leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("leader"))
-    links, turn = None, 0
-    roots = members.select("node", F.col("node").alias("root")).limit(0)
+    placed = members.select("bucket", "node", F.col("node").alias("root"))
+    leaders = (members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("leader"))
+               .withColumn("leads", F.col("leader")))
+    roots, turn = members.select("node", F.col("node").alias("root")).limit(0), 0
     while True:
-        pairs = (members.join(leaders, "bucket").where("node <> leader")
-                 .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        if turn:  # nodes that are connected already need no further comparison
-            of = small_side(roots)
-            pairs = (pairs.join(of.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
-                     .join(of.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
-                     .where(F.coalesce("ra", "a") != F.coalesce("rb", "b")).select("a", "b"))
-        pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("sa")), "a")
-        pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("sb")), "b")
-        new = written(pairs.where(_similarity("sa", "sb") >= SIMILARITY).select("a", "b"), "links")
-        if new.isEmpty():
+        # Texts that are connected already need no comparison; links join their components.
+        pairs = (placed.join(leaders, "bucket").where("root <> leads")
+                 .select(F.least("node", "leader").alias("x"), F.greatest("node", "leader").alias("y"),
+                         F.least("root", "leads").alias("a"), F.greatest("root", "leads").alias("b")).distinct())
+        pairs = pairs.join(sets.select(F.col("node").alias("x"), F.col("set").alias("sx")), "x")
+        pairs = pairs.join(sets.select(F.col("node").alias("y"), F.col("set").alias("sy")), "y")
+        links = written(pairs.where(_similarity("sx", "sy") >= SIMILARITY).select("a", "b"), "links")
+        if not links.isEmpty():
+            merged = components(links)
+            moved = small_side(merged.select(F.col("node").alias("root"), F.col("root").alias("to")))
+            now = F.coalesce("to", "root").alias("root")
+            roots = written(roots.join(moved, "root", "left").select("node", now).union(merged), "roots")
+            placed = placed.join(moved, "root", "left").select("bucket", "node", now)
+        elif turn:
             return roots
-        links = new if links is None else links.union(new)
-        roots = components(links)
         turn += 1
-        # Other members lead the buckets in which some texts are still apart.
-        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        picks = [pick("node", F.xxhash64(F.lit(2 * turn + n), "bucket", "node")).alias(f"{pick.__name__}_{n}")
-                 for n in (0, 1) for pick in (F.min_by, F.max_by)]
-        apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), *picks).where("low <> high")
-        chosen = F.array_distinct(F.array(*[F.col(f"{pick}_{n}") for n in (0, 1) for pick in ("min_by", "max_by")]))
-        leaders = written(apart.select("bucket", F.explode(chosen).alias("leader")), "leaders")
+        placed = _split(placed, members) if turn == 1 else placed.join(leaders.where("not full"), "bucket", "left_semi")
+        placed = written(placed, "placed")
+        leaders = written(_leaders(placed, turn), "leaders")
+        if leaders.isEmpty():
+            return roots
+
+
+def _outside(placed: DataFrame) -> DataFrame:
+    """Per bucket with unconnected texts: its largest component (top) and how many texts are outside it (rest)."""
+    parts = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    buckets = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("top"), (F.sum("n") - F.max("n")).alias("rest"))
+    return buckets.where("rest > 0")
+
+
+def _split(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Buckets with unconnected texts, as (bucket, node, root); those too large to compare in full are split.
+
+    Texts of a split bucket stay together where they share another bucket as
+    well, for a quarter of the other buckets. Similar texts share many buckets,
+    so they meet again in several smaller ones.
+    """
+    apart = placed.join(_outside(placed), "bucket")
+    others = members.select("node", F.col("bucket").alias("other"))
+    drawn = (F.col("bucket") != F.col("other")) & (F.pmod(F.xxhash64("bucket", "other"), F.lit(4)) == 0)
+    large = apart.where(F.col("rest") > FULL).join(others, "node").where(drawn)
+    return (apart.where(F.col("rest") <= FULL).select("bucket", "node", "root")
+            .union(large.select(F.xxhash64("bucket", "other").alias("bucket"), "node", "root")))
+
+
+def _leaders(placed: DataFrame, turn: int) -> DataFrame:
+    """The texts to compare with the rest of their bucket: bucket, leader, leads (its root), full.
+
+    Once all texts outside the largest component have led, nothing in the bucket
+    is left to compare (full). Where they are many, up to four of them lead.
+    """
+    outside = placed.join(_outside(placed), "bucket").where("root <> top")
+    picks = [pick(F.struct("node", "root"), F.xxhash64(F.lit(2 * turn + n), "bucket", "node"))
+             for n in (0, 1) for pick in (F.min_by, F.max_by)]
+    some = outside.where(F.col("rest") > FULL).groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("picks"))
+    some = some.select("bucket", F.explode("picks").alias("pick"))
+    return (outside.where(F.col("rest") <= FULL).select("bucket", F.col("node").alias("leader"), F.col("root").alias("leads"), F.lit(True).alias("full"))
+            .union(some.select("bucket", "pick.node", "pick.root", F.lit(False))))
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
