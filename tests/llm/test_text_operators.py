@@ -95,6 +95,17 @@ def test_classes_equal_all_pairs(spark, corpus):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(plain_classes(corpus)))
 
 
+def test_no_link_is_lost_among_many_texts_that_share_a_passage(spark):
+    """A family that drifts word by word, strangers that only share its passage, and texts close to one member."""
+    shared = " ".join(f"shared{n}" for n in range(80))
+    family = [f"{shared} " + " ".join(f"drift{n + j}" for j in range(30)) for n in range(60)]
+    strangers = [f"{shared} " + " ".join(f"own{n}x{j}" for j in range(30)) for n in range(60)]
+    close = [family[n].rsplit(" ", 12)[0] + " " + " ".join(f"new{n}x{j}" for j in range(10)) for n in range(0, 60, 6)]
+    texts = family + strangers + close
+    rows = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(plain_classes(texts)))
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     docs = table(spark, corpus)
     kept = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id = 5")))
