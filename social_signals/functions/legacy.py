@@ -35,6 +35,67 @@ def scores_from_text(cols: list[Column]) -> list[Column]:
     return [F.when(~unscored, c.try_cast("double")) for c in cols]
 
 
+# An escape in a quoted text as Python writes it, without half characters (surrogates).
+_HEX = "[0-9a-fA-F]"
+_ESCAPE = (rf"\\(?:x{_HEX}{{2}}|u(?![dD][89a-fA-F]){_HEX}{{4}}|U0010{_HEX}{{4}}"
+           rf"|U000(?!0[dD][89a-fA-F]){_HEX}{{5}}|[0-7]{{1,3}}|[^xuUN0-7])")
+_QUOTED = "|".join(rf"{q}[^{q}\\\n]*+(?:{_ESCAPE}[^{q}\\\n]*+)*+{q}" for q in "'\"")
+_LIST = r'^\s*\[\s*(?:""\s*(?:,\s*""\s*)*+,?\s*)?\]\s*$'
+_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+_SECONDS = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+
+
+def _plain(piece: Column) -> Column:
+    """The character an escape stands for; any other text unchanged."""
+    code = F.when(piece.rlike(r"^\\[0-7]"), F.conv(F.substr(piece, F.lit(2)), 8, 16)).otherwise(F.substr(piece, F.lit(3)))
+    wide = F.decode(F.unhex(F.substr(piece, F.lit(3))), "UTF-32")
+    return (F.when(piece.rlike(r"^\\U"), wide)
+            .when(piece.rlike(r"^\\[xu0-7]"), F.decode(F.unhex(F.lpad(code, 4, "0")), "UTF-16BE"))
+            .when(piece.rlike(r"^\\[ntrabfv]"), F.translate(F.substr(piece, F.lit(2)), "ntrabfv", "\n\t\r\a\b\f\v"))
+            .when(piece.rlike(r"^\\['\"\\]"), F.substr(piece, F.lit(2)))
+            .when(piece == "\\\n", F.lit("")).otherwise(piece))
+
+
+def texts_from_list(c: Column) -> Column:
+    """A list of strings in Python notation as an array; null if it is not one.
+
+    Commas, brackets and quotes inside a string belong to it.
+    """
+    def content(quoted: Column) -> Column:
+        inside = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+        pieces = F.regexp_extract_all(inside, F.lit(rf"{_ESCAPE}|[^\\]++"), F.lit(0))
+        return F.when(F.contains(inside, F.lit("\\")), F.array_join(F.transform(pieces, _plain), "")).otherwise(inside)
+    is_list = F.regexp_replace(c, _QUOTED, '""').rlike(_LIST)
+    return F.when(is_list, F.transform(F.regexp_extract_all(c, F.lit(_QUOTED), F.lit(0)), content))
+
+
+def typed_posts(legacy: DataFrame) -> DataFrame:
+    """The old, mostly textual posts table with typed columns, row by row.
+
+    A text that does not follow its column's form becomes null, and
+    ``unreadable`` lists the names of such columns, sorted. Four scores of
+    '-1' mean unscored; 'None' is an unknown flag. Tags are distinct, sorted
+    and not empty. Nulls stay null, repeated rows stay.
+    """
+    unscored = F.coalesce(F.concat_ws(" ", *SCORE_COLUMNS) == " ".join([UNSCORED] * len(SCORE_COLUMNS)), F.lit(False))
+    tags = F.array_sort(F.array_distinct(F.filter(texts_from_list(F.col("hashtags")), lambda tag: tag != "")))
+    typed, absent = {"hashtags": tags}, {}
+    for name in SCORE_COLUMNS:
+        typed[name] = F.when(~unscored & F.col(name).rlike(_NUMBER), F.col(name).try_cast("double"))
+        absent[name] = unscored
+    for name in ("retrieved_date", "created_at"):
+        typed[name] = F.when(F.col(name).rlike(_SECONDS), F.col(name).try_cast("timestamp"))
+    for name in ("contains_url", "references_other_tweets", "possibly_sensitive"):
+        typed[name] = F.when(F.col(name) == "True", F.lit(True)).when(F.col(name) == "False", F.lit(False))
+        absent[name] = F.col(name) == "None"
+    failed = [F.when(F.col(name).isNotNull() & value.isNull() & ~absent.get(name, F.lit(False)), F.lit(name))
+              for name, value in sorted(typed.items())]
+    kept = ["twitter_handle", "tweet", *SCORE_COLUMNS, "retrieved_date", "hashtags", "created_at", "contains_url",
+            "references_other_tweets", "possibly_sensitive", "device", "language", "num_rts", "num_likes", "num_replies",
+            "num_quotes", "tweet_id"]
+    return legacy.select(*[typed.get(c, F.col(c)).alias(c) for c in kept], F.array_compact(F.array(*failed)).alias("unreadable"))
+
+
 def chat_round_trip(live: DataFrame) -> DataFrame:
     """Legacy columns of ``live_chat`` and whether converting back is exact."""
     legacy = live.select(

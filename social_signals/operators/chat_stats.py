@@ -121,6 +121,26 @@ def distinct_authors_approx(live: DataFrame, lg_config_k: int = 14, exact_below:
     return estimated.where(F.col("authors") > exact_below).unionByName(exact)
 
 
+def audience_overlap(live: DataFrame) -> DataFrame:
+    """Per pair of channels with common authors: how many, and their share of both audiences.
+
+    Authors are first counted by the set of channels they write in, so the
+    pairs are built from the few different sets, not from the authors.
+    """
+    channels = F.array_sort(F.collect_set("streamer")).alias("channels")
+    sets = (live.where(F.col("author_id").isNotNull() & F.col("streamer").isNotNull()).groupBy("author_id").agg(channels)
+            .groupBy("channels").agg(F.count(F.lit(1)).alias("authors")))
+    placed = sets.select("authors", "channels", F.posexplode("channels").alias("at", "streamer_a"))
+    later = F.slice("channels", F.col("at") + 2, F.size("channels"))
+    pairs = (placed.select("authors", "streamer_a", F.explode(later).alias("streamer_b"))
+             .groupBy("streamer_a", "streamer_b").agg(F.sum("authors").alias("shared")))
+    sizes = placed.groupBy("streamer_a").agg(F.sum("authors").alias("size_a"))
+    both = (pairs.join(sizes, "streamer_a")
+            .join(sizes.select(F.col("streamer_a").alias("streamer_b"), F.col("size_a").alias("size_b")), "streamer_b"))
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return both.select("streamer_a", "streamer_b", "shared", (F.col("shared") / either).alias("similarity"))
+
+
 def wordy_messages(live: DataFrame, min_pieces: int = 10) -> DataFrame:
     """Messages with at least ``min_pieces`` distinct single-space pieces."""
     pieces = F.size(F.array_distinct(F.split(F.col("message"), " ", -1)))

@@ -39,6 +39,11 @@ def chat_distinct_authors_approx(spark: SparkSession, base: str) -> DataFrame:
     return chat_stats.distinct_authors_approx(stored.live_chat(spark, base))
 
 
+def channel_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """The common chatters of every pair of live channels."""
+    return chat_stats.audience_overlap(stored.live_chat(spark, base))
+
+
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     """Per source url: rows, distinct messages, redelivered messages, dropped copies."""
     events = read_input(spark, base, "chat_events", columns=["url", "message_id"])

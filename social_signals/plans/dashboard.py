@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from social_signals.functions.text import sentiment_label
@@ -156,6 +156,26 @@ def cross_platform_keyword_mentions(spark: SparkSession, base: str) -> DataFrame
             .groupBy("day", "keyword", "source").agg(F.count(F.lit(1)).alias("mentions")))
 
 
+def spikes(mentions: DataFrame, factor: float = 2, days: int = 7) -> DataFrame:
+    """Days on which a keyword had more than ``factor`` times its daily mean of the ``days`` before.
+
+    ``mentions`` holds one row per day and keyword; a missing day counts as 0.
+    The first ``days`` days of all have no full period before them and are left out.
+    """
+    first = mentions.agg(F.min("day")).first()[0]
+    before = Window.partitionBy("keyword").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    total = F.coalesce(F.sum("mentions").over(before), F.lit(0))
+    return (mentions.withColumn("_before", total).where(F.col("day") >= F.date_add(F.lit(first).cast("date"), days))
+            .where(F.col("mentions") * days > F.col("_before") * factor)
+            .select("day", "keyword", "mentions", (F.col("_before") / days).alias("baseline")))
+
+
+def keyword_spikes(spark: SparkSession, base: str, factor: float = 2) -> DataFrame:
+    """Days when a tracked keyword was mentioned far more, over all sources, than in the week before."""
+    daily = cross_platform_keyword_mentions(spark, base).groupBy("day", "keyword").agg(F.sum("mentions").alias("mentions"))
+    return spikes(stored.write_snapshot(daily, stored.job_folder(spark, "daily_mentions")), factor)
+
+
 def sentiment_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day and search filter: posts, mean compound score and label counts.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from social_signals.functions import legacy
 from social_signals.functions.text import hashtags, sentiment_label
 from social_signals.functions.time import from_epoch_millis
 from social_signals.operators import keys, search, sentiment
@@ -59,6 +60,48 @@ def archive_post_replay(spark: SparkSession, base: str, stored_posts: DataFrame
     return stored.load_into(stored_posts, first, POST_KEY, f"{folder}/posts")
 
 
+def legacy_post_import(spark: SparkSession, base: str) -> DataFrame:
+    """The old, mostly textual posts table as typed columns; unreadable values are named."""
+    return legacy.typed_posts(read_input(spark, base, "legacy_posts"))
+
+
+def discussions(posts: DataFrame, folder: str) -> DataFrame:
+    """Every post that leads to a root: id, username, created_at, up (the root), steps to it.
+
+    Each turn lets all open posts jump to where their parent has got to, so a
+    chain of n replies takes about log2(n) turns. Posts that reach a missing
+    post drop out, and a turn that brings nobody to a root is the last one:
+    only circles and broken chains are left then.
+    """
+    root = is_root(F.col("conversation_id"), F.col("id"))
+    columns = ["id", "username", "created_at"]
+    placed = posts.where(root).select(*columns, F.col("id").alias("up"), F.lit(0).alias("steps"))
+    waiting = posts.where(~root & F.col("conversation_id").isNotNull()) \
+        .select(*columns, F.col("conversation_id").alias("up"), F.lit(1).alias("steps"))
+    turn = 0
+    while True:
+        turn += 1
+        parents = placed.withColumn("rooted", F.lit(True)).union(waiting.withColumn("rooted", F.lit(False))) \
+            .select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"), "rooted")
+        moved = waiting.join(parents, "up").select(*columns, F.col("next").alias("up"),
+                                                   (F.col("steps") + F.col("more")).alias("steps"), "rooted")
+        moved = stored.write_snapshot(moved, f"{folder}/turn_{turn}")
+        arrived = moved.where("rooted").drop("rooted")
+        if arrived.isEmpty():
+            return placed
+        placed, waiting = placed.union(arrived), moved.where("not rooted").drop("rooted")
+
+
+def thread_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per root post: the replies that lead to it, also through other replies."""
+    posts = stored.distinct_posts(spark, base, ["conversation_id", "username", "created_at"])
+    reply = F.col("steps") > 0
+    return (discussions(posts, stored.job_folder(spark, "discussions")).groupBy(F.col("up").alias("root_id"))
+            .agg(F.max(F.when(~reply, F.col("username"))).alias("username"), F.count_if(reply).alias("replies"),
+                 F.count_distinct("username").alias("participants"), F.max("steps").alias("depth"),
+                 from_epoch_millis(F.max(F.when(reply, F.col("created_at")))).alias("last_reply_at")))
+
+
 def load_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per search filter: rows a posts load inserted, refused as copies or as invalid.
 
