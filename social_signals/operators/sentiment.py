@@ -8,15 +8,16 @@ marks. The compound score is ``s / sqrt(s*s + ALPHA)``; the positive,
 neutral and negative shares split the positive mass, the negative mass and
 the count of neutral tokens and sum to 1.
 
-Texts are scored once each: tokens are exploded, the lexicon is joined as a
-broadcast side of checked size, context comes from ``lag`` over each text's
-tokens, and the sums are exact integers (micro-units) so a score never
-depends on the order in which partitions are added up.
+Texts are scored once each: every token is exploded together with its three
+predecessors, the lexicon is joined as a broadcast side of checked size, and
+tokens without a valence drop out before anything is shuffled. The sums are
+exact integers (micro-units), so a score never depends on the order in which
+partitions are added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from social_signals.functions.text import whitespace_tokens
@@ -47,8 +48,11 @@ def lexicon_table(lexicon: DataFrame) -> DataFrame:
                  F.max(F.col("kind") == "negation").alias("negation")))
 
 
-def _sign(c: Column) -> Column:
-    return F.signum(c)
+def _in_context(word: Column, at: Column) -> Column:
+    """A token with its side of the first 'but' and its three predecessors."""
+    before = [(f"{name}{n}", F.get(f"_{field}", at - n)) for n in (1, 2, 3) for name, field in (("w", "words"), ("u", "upper"))]
+    return F.struct(word.alias("word"), F.get("_upper", at).alias("u0"), F.signum(at - F.col("_but")).alias("side"),
+                    *[value.alias(name) for name, value in before])
 
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
@@ -60,60 +64,53 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") ->
                 .distinct()
                 .withColumn("_k1", F.xxhash64("_text"))
                 .withColumn("_k2", F.xxhash64(F.lit("s"), "_text")))
-    lex = small_side(lexicon_table(lexicon))
-    tokens = distinct.select("_k1", "_k2", F.posexplode(whitespace_tokens("_text")).alias("pos", "token"))
-    word = F.regexp_replace(F.lower("token"), r"^\p{P}+|\p{P}+$", "")
-    tokens = tokens.withColumn("word", word).join(lex, "word", "left")
-    upper = F.col("token").rlike(r"\p{Lu}") & ~F.col("token").rlike(r"\p{Ll}")
-    tokens = tokens.withColumn("is_upper", upper)
-
-    per_text = Window.partitionBy("_k1", "_k2")
-    ordered = per_text.orderBy("pos")
-    n_upper = F.sum(F.col("is_upper").cast("int")).over(per_text)
-    n_tokens = F.count(F.lit(1)).over(per_text)
-    but_pos = F.min(F.when(F.col("word") == "but", F.col("pos"))).over(per_text)
-    tokens = tokens.select(
-        "*",
-        ((n_upper > 0) & (n_upper < n_tokens)).alias("mixed"),
-        but_pos.alias("but_pos"),
-        *[F.lag("booster", i).over(ordered).alias(f"b{i}") for i in (1, 2, 3)],
-        *[F.lag("negation", i).over(ordered).alias(f"n{i}") for i in (1, 2, 3)],
-        *[F.lag("is_upper", i).over(ordered).alias(f"u{i}") for i in (1, 2, 3)],
-    )
-
-    v = F.coalesce(F.col("valence"), F.lit(0.0))
-    caps = F.when(F.col("is_upper") & F.col("mixed"), _sign(v) * CAPS_BOOST).otherwise(0.0)
+    entries = lexicon_table(lexicon)
+    valences = small_side(entries.where("valence <> 0").select("word", "valence"))
+    context = small_side(entries.where("booster is not null or negation").select("word", "booster", "negation"))
+    texts = distinct.withColumn("_tokens", whitespace_tokens("_text"))
+    texts = texts.select("_text", "_k1", "_k2",
+                         F.transform("_tokens", lambda t: F.regexp_replace(F.lower(t), r"^\p{P}+|\p{P}+$", "")).alias("_words"),
+                         F.transform("_tokens", lambda t: t.rlike(r"\p{Lu}") & ~t.rlike(r"\p{Ll}")).alias("_upper"))
+    # Each token carries its context: whether the text mixes cases, where it
+    # stands to the first 'but' (null without one), and its three predecessors.
+    mixed = F.array_contains("_upper", True) & F.array_contains("_upper", False)
+    but = F.array_position("_words", "but")
+    texts = texts.withColumn("_mixed", mixed).withColumn("_but", F.when(but > 0, but - 1))
+    tokens = (texts.select("_k1", "_k2", "_mixed", F.explode(F.transform("_words", _in_context)).alias("t"))
+              .select("_k1", "_k2", "_mixed", "t.*"))
+    tokens = tokens.join(valences, "word")
+    for n in (1, 2, 3):
+        renamed = [F.col("word").alias(f"w{n}"), F.col("booster").alias(f"b{n}"), F.col("negation").alias(f"n{n}")]
+        tokens = tokens.join(context.select(*renamed), f"w{n}", "left")
+
+    v = F.col("valence")
+    caps = F.when(F.col("u0") & F.col("_mixed"), F.signum(v) * CAPS_BOOST).otherwise(0.0)
     boost = F.lit(0.0)
-    for i, damp in zip((1, 2, 3), DISTANCE_DAMPING):
-        step = F.col(f"b{i}") * damp
-        step = step + F.when(F.col(f"u{i}") & F.col("mixed"), _sign(F.col(f"b{i}")) * CAPS_BOOST).otherwise(0.0)
+    for n, damp in zip((1, 2, 3), DISTANCE_DAMPING):
+        step = F.col(f"b{n}") * damp
+        step = step + F.when(F.col(f"u{n}") & F.col("_mixed"), F.signum(F.col(f"b{n}")) * CAPS_BOOST).otherwise(0.0)
         boost = boost + F.coalesce(step, F.lit(0.0))
-    adjusted = v + caps + _sign(v) * boost
-    negated = F.coalesce(F.col("n1"), F.lit(False)) | F.coalesce(F.col("n2"), F.lit(False)) | \
-        F.coalesce(F.col("n3"), F.lit(False))
+    adjusted = v + caps + F.signum(v) * boost
+    negated = F.coalesce("n1", F.lit(False)) | F.coalesce("n2", F.lit(False)) | F.coalesce("n3", F.lit(False))
     adjusted = F.when(negated, adjusted * NEGATION_SCALAR).otherwise(adjusted)
-    adjusted = (F.when(F.col("but_pos").isNull(), adjusted)
-                .when(F.col("pos") < F.col("but_pos"), adjusted * BUT_BEFORE)
-                .when(F.col("pos") > F.col("but_pos"), adjusted * BUT_AFTER)
-                .otherwise(adjusted))
-    adjusted = F.when(v == 0.0, F.lit(0.0)).otherwise(adjusted)
+    adjusted = F.when(F.col("side") < 0, adjusted * BUT_BEFORE).when(F.col("side") > 0, adjusted * BUT_AFTER).otherwise(adjusted)
     micro = F.round(adjusted * SCALE).cast("long")
 
-    sums = (tokens.select("_k1", "_k2", micro.alias("m"))
+    sums = (tokens.select("_k1", "_k2", micro.alias("m")).where("m <> 0")
             .groupBy("_k1", "_k2")
-            .agg(F.sum("m").alias("s"),
+            .agg(F.sum("m").alias("s"), F.count(F.lit(1)).alias("felt"),
                  F.sum(F.when(F.col("m") > 0, F.col("m") + SCALE).otherwise(0)).alias("pos"),
-                 F.sum(F.when(F.col("m") < 0, -F.col("m") + SCALE).otherwise(0)).alias("neg"),
-                 F.sum(F.when(F.col("m") == 0, SCALE).otherwise(0)).alias("neu")))
+                 F.sum(F.when(F.col("m") < 0, -F.col("m") + SCALE).otherwise(0)).alias("neg")))
 
     bangs = F.least(F.length("_text") - F.length(F.regexp_replace("_text", "!", "")), F.lit(EXCLAMATION_MAX))
-    scored = distinct.select("_text", "_k1", "_k2", (bangs * int(EXCLAMATION_STEP * SCALE)).alias("ep")) \
+    scored = distinct.select("_text", "_k1", "_k2", (bangs * int(EXCLAMATION_STEP * SCALE)).alias("ep"),
+                             F.size(whitespace_tokens("_text")).alias("tokens")) \
         .join(sums, ["_k1", "_k2"], "left")
     s = F.coalesce(F.col("s"), F.lit(0))
     s = F.when(s > 0, s + F.col("ep")).when(s < 0, s - F.col("ep")).otherwise(s) / SCALE
     pos = F.coalesce(F.col("pos"), F.lit(0)).cast("double")
     neg = F.coalesce(F.col("neg"), F.lit(0)).cast("double")
-    neu = F.coalesce(F.col("neu"), F.lit(0)).cast("double")
+    neu = ((F.col("tokens") - F.coalesce(F.col("felt"), F.lit(0))) * SCALE).cast("double")
     pos, neg = (F.when(pos > neg, pos + F.col("ep")).otherwise(pos),
                 F.when(neg > pos, neg + F.col("ep")).otherwise(neg))
     total = pos + neg + neu

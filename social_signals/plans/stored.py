@@ -216,7 +216,7 @@ def build_first_page_posts(spark: SparkSession, base: str) -> DataFrame:
     return keys.first_per_key(feed, ["post_id"]).drop(ORDER)
 
 
-def page_posts(spark: SparkSession, base: str, profile: DataFrame, lexicon: DataFrame) -> DataFrame:
+def page_posts(spark: SparkSession, base: str, profile: language.Profile, lexicon: DataFrame) -> DataFrame:
     counted = normalize.spread_reactions(first_page_posts(spark, base))
     scored = sentiment.with_scores(counted, "text", lexicon)
     langs = language.detect(counted.select("text").where(F.col("text").isNotNull()), profile, "text", "text")
@@ -260,10 +260,10 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "lexicon")
 
 
-_PROFILES: dict[tuple[str, str], tuple[tuple[int, int], DataFrame]] = {}
+_PROFILES: dict[tuple[str, str], tuple[tuple[int, int], language.Profile]] = {}
 
 
-def detector_profile(spark: SparkSession, base: str) -> DataFrame:
+def detector_profile(spark: SparkSession, base: str) -> language.Profile:
     """Language profiles fitted on the labelled chat-like texts.
 
     The fitted profile is a checkpointed table; it is fitted once per
@@ -276,7 +276,7 @@ def detector_profile(spark: SparkSession, base: str) -> DataFrame:
     return _PROFILES[memo][1]
 
 
-def _fit_detector(spark: SparkSession, base: str) -> DataFrame:
+def _fit_detector(spark: SparkSession, base: str) -> language.Profile:
     return language.fit_profiles(read_input(spark, base, "labelled_texts"), "text", "language")
 
 
