@@ -5,11 +5,12 @@ Poisson process of arrivals; each arrival picks one of the signature's slots,
 and a slot keeps the shingle that arrived first. Drawing stops once no further
 arrival can be the first anywhere. Two texts agree in a slot with the
 probability Jaccard similarity of their weighted shingles. Texts that agree in
-a band of slots are compared with the bucket's best-connected text. Buckets that
-still hold unconnected texts are then compared in full if few texts are outside
-the largest component; the others are split by further bands and compared with
-several of their texts, until a turn finds no new link. A link is kept if the texts share at least
-``SIMILARITY`` of their distinct shingles. Linked texts form classes.
+a band of slots are compared with the bucket's best-connected text. The texts of
+buckets that still hold unconnected ones are then joined by prefix filter, which
+finds every similar pair: shingles are put in one order, rare ones first, and
+two similar texts share one of their first shingles. A link is kept if the texts
+share at least ``SIMILARITY`` of their distinct shingles. Linked texts form
+classes.
 
 Equal texts are one node from the start, so a text copied many times costs no
 more than a single one.
@@ -32,8 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one band with probability 0.9998.
 BANDS, ROWS = 16, 4
-# A bucket with up to so many texts outside its largest component is compared in full, a larger one is split.
-FULL = 8
+# Shingles are counted in so many counters; the counts only decide their order.
+COUNTERS = 1 << 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -165,69 +166,70 @@ def _link(docs: DataFrame, doc_id: str, text: str, members: DataFrame, nodes: Da
     found = keyed.join(wanted, (F.col("own") == F.col("node")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
     sets = written(found.select(F.col("own").alias("node"), _shingle_set("text").alias("set")).dropDuplicates(["node"]), "shingles")
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    placed = members.select("bucket", "node", F.col("node").alias("root"))
-    leaders = (members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("leader"))
-               .withColumn("leads", F.col("leader")))
-    roots, turn = members.select("node", F.col("node").alias("root")).limit(0), 0
-    while True:
-        # Texts that are connected already need no comparison; links join their components.
-        pairs = (placed.join(leaders, "bucket").where("root <> leads")
-                 .select(F.least("node", "leader").alias("x"), F.greatest("node", "leader").alias("y"),
-                         F.least("root", "leads").alias("a"), F.greatest("root", "leads").alias("b")).distinct())
-        pairs = pairs.join(sets.select(F.col("node").alias("x"), F.col("set").alias("sx")), "x")
-        pairs = pairs.join(sets.select(F.col("node").alias("y"), F.col("set").alias("sy")), "y")
-        links = written(pairs.where(_similarity("sx", "sy") >= SIMILARITY).select("a", "b"), "links")
-        if not links.isEmpty():
-            merged = components(links)
-            moved = small_side(merged.select(F.col("node").alias("root"), F.col("root").alias("to")))
-            now = F.coalesce("to", "root").alias("root")
-            roots = written(roots.join(moved, "root", "left").select("node", now).union(merged), "roots")
-            placed = placed.join(moved, "root", "left").select("bucket", "node", now)
-        elif turn:
-            return roots
-        turn += 1
-        placed = _split(placed, members) if turn == 1 else placed.join(leaders.where("not full"), "bucket", "left_semi")
-        placed = written(placed, "placed")
-        leaders = written(_leaders(placed, turn), "leaders")
-        if leaders.isEmpty():
-            return roots
-
-
-def _outside(placed: DataFrame) -> DataFrame:
-    """Per bucket with unconnected texts: its largest component (top) and how many texts are outside it (rest)."""
-    parts = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    buckets = parts.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("top"), (F.sum("n") - F.max("n")).alias("rest"))
-    return buckets.where("rest > 0")
-
-
-def _split(placed: DataFrame, members: DataFrame) -> DataFrame:
-    """Buckets with unconnected texts, as (bucket, node, root); those too large to compare in full are split.
-
-    Texts of a split bucket stay together where they share another bucket as
-    well, for a quarter of the other buckets. Similar texts share many buckets,
-    so they meet again in several smaller ones.
-    """
-    apart = placed.join(_outside(placed), "bucket")
-    others = members.select("node", F.col("bucket").alias("other"))
-    drawn = (F.col("bucket") != F.col("other")) & (F.pmod(F.xxhash64("bucket", "other"), F.lit(4)) == 0)
-    large = apart.where(F.col("rest") > FULL).join(others, "node").where(drawn)
-    return (apart.where(F.col("rest") <= FULL).select("bucket", "node", "root")
-            .union(large.select(F.xxhash64("bucket", "other").alias("bucket"), "node", "root")))
-
-
-def _leaders(placed: DataFrame, turn: int) -> DataFrame:
-    """The texts to compare with the rest of their bucket: bucket, leader, leads (its root), full.
-
-    Once all texts outside the largest component have led, nothing in the bucket
-    is left to compare (full). Where they are many, up to four of them lead.
+    leaders = members.join(degree, "node").groupBy("bucket").agg(F.max_by("node", F.struct("degree", "node")).alias("leader"))
+    pairs = members.join(leaders, "bucket").where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    roots = components(_similar(pairs.distinct(), sets))
+    placed = members.select("bucket", "node").join(small_side(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    open_texts = placed.join(apart, "bucket", "left_semi").select("node", "root").distinct()
+    links = _similar(_candidates(written(open_texts.join(sets, "node"), "open")), sets)
+    if links.isEmpty():
+        return roots
+    # A text without a row in roots is its own root, so links of texts and links to roots make up the whole graph.
+    return components(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts that are similar enough, compared exactly."""
+    pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("sa")), "a")
+    pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("sb")), "b")
+    return written(pairs.where(_similarity("sa", "sb") >= SIMILARITY).select("a", "b"), "links")
+
+
+def _counts(texts: DataFrame) -> np.ndarray:
+    """In how many texts the shingles of each counter occur."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for one in batch["set"]:
+                np.add.at(total, np.frombuffer(one, np.uint32) % COUNTERS, 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    found = texts.select("set").mapInPandas(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTERS, np.int64)
+    out[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return out
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (node, root, set) that can be similar and have different roots; no similar pair is missing.
+
+    Texts of x and y shingles are similar if they share at least 4/9 (x + y).
+    So from the first shingle they share, in an order common to all texts, both
+    have at least as many left. For the longer text it is among the first
+    fifth, for the shorter one among the first ninth.
     """
-    outside = placed.join(_outside(placed), "bucket").where("root <> top")
-    picks = [pick(F.struct("node", "root"), F.xxhash64(F.lit(2 * turn + n), "bucket", "node"))
-             for n in (0, 1) for pick in (F.min_by, F.max_by)]
-    some = outside.where(F.col("rest") > FULL).groupBy("bucket").agg(F.array_distinct(F.array(*picks)).alias("picks"))
-    some = some.select("bucket", F.explode("picks").alias("pick"))
-    return (outside.where(F.col("rest") <= FULL).select("bucket", F.col("node").alias("leader"), F.col("root").alias("leads"), F.lit(True).alias("full"))
-            .union(some.select("bucket", "pick.node", "pick.root", F.lit(False))))
+    counts = _counts(texts)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def first_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            sets = [np.frombuffer(one, np.uint32) for one in batch]
+            yield pd.Series([s[np.lexsort((s, counts[s % COUNTERS]))][:len(s) // 5 + 1].view(np.int32) for s in sets], dtype="object")
+
+    size = (F.length("set") / 4).cast("int").alias("size")
+    firsts = written(texts.select("node", "root", size, F.posexplode(first_shingles("set")).alias("place", "shingle")), "shingles")
+    # Texts of a shingle's largest component are not paired with each other.
+    parts = firsts.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    tops = parts.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    firsts = firsts.join(tops.select("shingle", "top"), "shingle").withColumn("apart", F.col("root") != F.col("top"))
+    short = firsts.where("9 * place <= size").select("shingle", "apart", *[F.col(c).alias(f"short_{c}") for c in ("node", "root", "size", "place")])
+    long = firsts.withColumn("apart", F.explode(F.when(F.col("apart"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    left = F.least(F.col("size") - F.col("place"), F.col("short_size") - F.col("short_place"))
+    fits = (F.col("short_size") <= F.col("size")) & (F.col("short_root") != F.col("root")) & (9 * left >= 4 * (F.col("size") + F.col("short_size")))
+    pairs = short.join(long, (short["shingle"] == long["shingle"]) & (short["apart"] == long["apart"]) & fits)
+    return pairs.select(F.least("node", "short_node").alias("a"), F.greatest("node", "short_node").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

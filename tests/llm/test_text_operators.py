@@ -106,6 +106,17 @@ def test_no_link_is_lost_among_many_texts_that_share_a_passage(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(plain_classes(texts)))
 
 
+def test_every_near_copy_is_found_among_many_texts_that_share_most_words(spark):
+    """Pairs just above the limit, whose texts share three quarters of their words with all others."""
+    shared = " ".join(f"shared{n}" for n in range(154))
+    texts = []
+    for n in range(1500):
+        own = [f"own{n}x{j}" for j in range(46)]
+        texts += [f"{shared} " + " ".join(own), f"{shared} " + " ".join(own[:28] + [f"new{n}x{j}" for j in range(18)])]
+    rows = near_duplicates.near_duplicate_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {n: n - n % 2 for n in range(len(texts))}
+
+
 def test_one_document_of_each_class_stays(spark, corpus):
     docs = table(spark, corpus)
     kept = near_duplicates.drop_near_duplicates(docs.union(docs.where("doc_id = 5")))
