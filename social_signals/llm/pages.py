@@ -40,36 +40,40 @@ SKIPPED_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|signup|sidebar|side|menu|nav"
     r"|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|respond|share|sharing|social|related|popup|modal|overlay|login"
     r"|search|widget)(?:$|[^a-z])")
-# Deeper elements are read as part of their ancestor at this depth.
-DEPTH = 100
 # An element that opens ends these open ones, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul dl".split())
 
 
 class Node:
-    """An element: its tag, path from the root, whether it names itself as no content, and its children."""
+    """An element: its tag, a number for its path from the root, whether it names itself as no content, and its children."""
 
     __slots__ = ("tag", "path", "skipped", "children")
 
-    def __init__(self, tag: str, path: str, skipped: bool):
+    def __init__(self, tag: str, path: int, skipped: bool):
         self.tag, self.path, self.skipped, self.children = tag, path, skipped, []
 
 
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", False)
+        self.root = Node("", 0, False)
         self.open = [self.root]
+        self.tags: Counter[str] = Counter()
+
+    def _close(self, n: int) -> None:
+        """End the n-th open element and all within it."""
+        self.tags.subtract(node.tag for node in self.open[n:])
+        del self.open[n:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.open[-1].children.append(" ")
             return
         ended = _ENDS.get(tag, ()) if tag not in BLOCKS else {"p", *_ENDS.get(tag, ())}
-        for n in range(len(self.open) - 1, 0, -1):
+        for n in range(len(self.open) - 1 if any(self.tags[t] for t in ended) else 0, 0, -1):
             if self.open[n].tag in ended:
-                del self.open[n:]
+                self._close(n)
                 break
             if self.open[n].tag in _CONTAINERS:
                 break
@@ -78,10 +82,10 @@ class _Builder(HTMLParser):
         skipped = tag in SKIPPED or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
             tag not in ("html", "body") and names != " " and SKIPPED_NAMES.search(names))
         parent = self.open[-1]
-        node = Node(tag, f"{parent.path}/{tag}.{names.strip()}", skipped)
+        node = Node(tag, xxh3_64_intdigest(f"{parent.path}/{tag}.{names.strip()}"), skipped)
         parent.children.append(node)
-        if len(self.open) < DEPTH:
-            self.open.append(node)
+        self.open.append(node)
+        self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -89,9 +93,9 @@ class _Builder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        for n in range(len(self.open) - 1, 0, -1):
+        for n in range(len(self.open) - 1 if self.tags[tag] else 0, 0, -1):
             if self.open[n].tag == tag:
-                del self.open[n:]
+                self._close(n)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -165,27 +169,26 @@ def aligned(a: Node, b: Node) -> list[tuple[Node, Node]]:
             kids[id(node)] = [c for c in node.children if isinstance(c, Node) and not c.skipped]
         return kids[id(node)]
 
-    def weight(a: Node, b: Node) -> int:
-        if a.tag != b.tag:
-            return 0
-        if not children(a) or not children(b):
-            return 1
-        rows = [[0] * (len(children(b)) + 1)]
-        for x in children(a):
+    # Parents stand before their children, so the weights are summed from the end.
+    order = [(a, b)]
+    for x, y in order:
+        order += [(c, d) for c in children(x) for d in children(y) if c.tag == d.tag]
+    weights: dict[tuple[int, int], int] = {}
+    for x, y in reversed(order):
+        rows = [[0] * (len(children(y)) + 1)]
+        for c in children(x):
             row = [0]
-            for n, y in enumerate(children(b)):
-                row.append(max(rows[-1][n + 1], row[n], rows[-1][n] + weight(x, y)))
+            for n, d in enumerate(children(y)):
+                row.append(max(rows[-1][n + 1], row[n], rows[-1][n] + weights.get((id(c), id(d)), 0)))
             rows.append(row)
-        tables[id(a), id(b)] = rows
-        return 1 + rows[-1][-1]
-
-    weight(a, b)
+        tables[id(x), id(y)] = rows
+        weights[id(x), id(y)] = 1 + rows[-1][-1]
     pairs, waiting = [], [(a, b)]
     while waiting:
         a, b = waiting.pop()
         pairs.append((a, b))
-        rows = tables.get((id(a), id(b)))
-        i, j = (len(rows) - 1, len(rows[0]) - 1) if rows else (0, 0)
+        rows = tables[id(a), id(b)]
+        i, j = len(rows) - 1, len(rows[0]) - 1
         while i and j:
             if rows[i][j] == rows[i - 1][j]:
                 i -= 1
