@@ -32,26 +32,37 @@ LEAST_PAGES = 5
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-SKIPPED = frozenset("""aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg
-template textarea title""".split())
+# Elements that never hold the article, and those that do so only where they wrap the page.
+HIDDEN = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+SKIPPED = frozenset("aside dialog footer form header menu nav".split())
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
-# Words in a class or id that name something other than the article.
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|subscribe|signup|sidebar|side|menu|nav"
-    r"|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|respond|share|sharing|social|related|popup|modal|overlay|login"
-    r"|search|widget)(?:$|[^a-z])")
+# A class or id of these words names something other than the article, also together with words that only say where or how.
+_OTHER = (r"(?:ad|ads|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notices?|newsletter|subscribe|signup|sidebar|side|menu|nav"
+          r"|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|replies|respond|share|sharing|social|related|popup|modal|overlay|login"
+          r"|search|widget)")
+_WHERE = (r"(?:area|bar|block|bottom|box|buttons?|container|form|icons?|inner|left|links?|list|main|posts?|primary|right|secondary|section|site"
+          r"|slot|text|top|unit|wrap|wrapper)")
+SKIPPED_NAMES = re.compile(rf"(?:^|\s)(?:{_WHERE}?[^a-z\s]++)*{_OTHER}(?:[^a-z\s]++(?:{_OTHER}|{_WHERE})?)*(?:$|\s)")
+# Text in such elements is not the article's, however much it is.
+DISCUSSION = re.compile(r"(?:^|[^a-z])(?:comments?|replies|respond|related)(?:$|[^a-z])")
 # An element that opens ends these open ones, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul dl".split())
 
 
 class Node:
-    """An element: its tag, a number for its path from the root, whether it names itself as no content, and its children."""
+    """An element: its tag, a number for its path from the root, whether it is no content, and its children.
 
-    __slots__ = ("tag", "path", "skipped", "children")
+    ``wraps`` tells that it may hold the article although it names itself as
+    something else, and ``amount`` counts the characters of its paragraphs and
+    of its other text outside links.
+    """
+
+    __slots__ = ("tag", "path", "skipped", "children", "wraps", "amount")
 
     def __init__(self, tag: str, path: int, skipped: bool):
         self.tag, self.path, self.skipped, self.children = tag, path, skipped, []
+        self.wraps, self.amount = False, [0, 0]
 
 
 class _Builder(HTMLParser):
@@ -60,6 +71,7 @@ class _Builder(HTMLParser):
         self.root = Node("", 0, False)
         self.open = [self.root]
         self.tags: Counter[str] = Counter()
+        self.nodes: list[tuple[Node, Node]] = []
 
     def _close(self, n: int) -> None:
         """End the n-th open element and all within it."""
@@ -79,11 +91,13 @@ class _Builder(HTMLParser):
                 break
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
-        skipped = tag in SKIPPED or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
+        skipped = tag in HIDDEN or tag in SKIPPED or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
             tag not in ("html", "body") and names != " " and SKIPPED_NAMES.search(names))
         parent = self.open[-1]
         node = Node(tag, xxh3_64_intdigest(f"{parent.path}/{tag}.{names.strip()}"), skipped)
+        node.wraps = skipped and tag not in HIDDEN and not DISCUSSION.search(names)
         parent.children.append(node)
+        self.nodes.append((parent, node))
         self.open.append(node)
         self.tags[tag] += 1
 
@@ -100,6 +114,33 @@ class _Builder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
+        if self.tags["p"] or not self.tags["a"]:
+            self.open[-1].amount[not self.tags["p"]] += len(data.strip())
+
+    def keep_wrappers(self) -> None:
+        """Open the elements around the article: those that hold the only
+        article or main element, or most of the text of the region they are in."""
+        for parent, node in reversed(self.nodes):
+            if not node.skipped or node.wraps:
+                parent.amount = [x + y for x, y in zip(parent.amount, node.amount)]
+        regions = _regions(self.root)
+        if regions == [self.root]:
+            inner = _regions(self.root, wrapped=True)
+            regions = inner if any(n.amount != [0, 0] for n in inner) else regions
+        inside = {id(n): n for n in regions}
+        around = set(inside)
+        for parent, node in reversed(self.nodes):
+            if id(node) in around:
+                node.skipped = False
+                around.add(id(parent))
+        for parent, node in self.nodes:
+            region = inside.get(id(parent))
+            if region is not None and id(node) not in inside:
+                inside[id(node)] = region
+                kind = 0 if region.amount[0] else 1
+                # Without paragraphs only a form or a plain box can be the page's frame.
+                if node.wraps and 2 * node.amount[kind] > region.amount[kind] and (kind == 0 or node.tag not in SKIPPED or node.tag == "form"):
+                    node.skipped = False
 
 
 def parse(html: str) -> Node:
@@ -107,11 +148,15 @@ def parse(html: str) -> Node:
     builder = _Builder()
     builder.feed(html)
     builder.close()
+    builder.keep_wrappers()
     return builder.root
 
 
-def _regions(root: Node) -> list[Node]:
-    """The outermost articles; without any the outermost main elements; else the whole page."""
+def _regions(root: Node, wrapped: bool = False) -> list[Node]:
+    """The outermost articles; without any the outermost main elements; else the whole page.
+
+    They are looked for outside skipped elements, or (``wrapped``) also in those that may hold the article.
+    """
     for tag in ("article", "main"):
         found, waiting = [], [root]
         while waiting:
@@ -119,7 +164,7 @@ def _regions(root: Node) -> list[Node]:
             if node.tag == tag:
                 found.append(node)
             else:
-                waiting += [c for c in reversed(node.children) if isinstance(c, Node) and not c.skipped]
+                waiting += [c for c in reversed(node.children) if isinstance(c, Node) and (not c.skipped or c.wraps and (wrapped or c.tag == "form"))]
         if found:
             return found
     return [root]
