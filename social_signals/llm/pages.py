@@ -1,11 +1,12 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A few pages per host are parsed into trees
-and aligned by simple tree matching; a block that stays the same in the aligned
-place of nearly all of them belongs to the template, and the places that vary
-are content. The template's blocks form the host's wrapper. It is applied to
-every page, together with what markup says about itself: menus, headers,
-footers, sidebars, notices, adverts, forms and comments are named as such.
+Pages of one host share a template. A place is the path of an element from the
+root, with classes and ids. A text that nearly all pages with its place repeat
+there belongs to the template, and what varies is content. All pages of a host
+count, those with the same article once, and layouts are told apart by their
+places. The template's texts form the host's wrapper. It is applied to every
+page, together with what markup says about itself: menus, headers, footers,
+sidebars, notices, adverts, forms and comments are named as such.
 """
 
 from __future__ import annotations
@@ -16,16 +17,15 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from social_signals.llm.common import read_table
+from social_signals.llm.common import read_table, written
 from social_signals.operators.keys import small_side
 
-# Pages aligned per host, and the share of them in which a template block recurs.
-SAMPLE_PAGES = 12
+# The share of the pages with a place in which a template text recurs there, and how many such pages it takes.
 CONSTANT = 0.9
 LEAST_PAGES = 5
 
@@ -203,68 +203,11 @@ def slot(node: Node, text: str) -> int:
     return xxh3_64_intdigest(f"{node.path}\n{text}") >> 1
 
 
-def aligned(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of elements matched by simple tree matching: the largest set of
-    same-tag pairs that keeps parents and the order of siblings."""
-    tables: dict[tuple[int, int], list[list[int]]] = {}
-    kids = {}
-
-    def children(node: Node) -> list[Node]:
-        if id(node) not in kids:
-            kids[id(node)] = [c for c in node.children if isinstance(c, Node) and not c.skipped]
-        return kids[id(node)]
-
-    # Parents stand before their children, so the weights are summed from the end.
-    order = [(a, b)]
-    for x, y in order:
-        order += [(c, d) for c in children(x) for d in children(y) if c.tag == d.tag]
-    weights: dict[tuple[int, int], int] = {}
-    for x, y in reversed(order):
-        rows = [[0] * (len(children(y)) + 1)]
-        for c in children(x):
-            row = [0]
-            for n, d in enumerate(children(y)):
-                row.append(max(rows[-1][n + 1], row[n], rows[-1][n] + weights.get((id(c), id(d)), 0)))
-            rows.append(row)
-        tables[id(x), id(y)] = rows
-        weights[id(x), id(y)] = 1 + rows[-1][-1]
-    pairs, waiting = [], [(a, b)]
-    while waiting:
-        a, b = waiting.pop()
-        pairs.append((a, b))
-        rows = tables[id(a), id(b)]
-        i, j = len(rows) - 1, len(rows[0]) - 1
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                waiting.append((children(a)[i], children(b)[j]))
-    return pairs
-
-
-def induce(pages: list[str]) -> list[int]:
-    """The template blocks of one host: those that recur in the aligned place of nearly all pages.
-
-    Fewer than ``LEAST_PAGES`` different pages show no template.
-    """
-    trees = [parse(p) for p in sorted(set(pages), key=lambda p: (len(p), p))]
-    if len(trees) < LEAST_PAGES:
-        return []
-    first = trees[len(trees) // 2]
-    own, same = [(node, text) for region in _regions(first) for node, text in blocks(region)], Counter()
-    for tree in trees:
-        if tree is first:
-            continue
-        texts: dict[int, set[str]] = {}
-        for region in _regions(tree):
-            for node, text in blocks(region):
-                texts.setdefault(id(node), set()).add(text)
-        partner = {id(x): id(y) for x, y in aligned(first, tree)}
-        same.update(n for n, (node, text) in enumerate(own) if text in texts.get(partner.get(id(node)), ()))
-    return sorted({slot(node, text) for n, (node, text) in enumerate(own) if same[n] >= CONSTANT * (len(trees) - 1)})
+def places(html: str | None) -> tuple[int, list[tuple[int, int | None]]]:
+    """A number for the page's article, and its (place, slot) pairs; each place also stands once without a slot."""
+    found = [(node.path >> 1, slot(node, text), text) for region in _regions(parse(html or "")) for node, text in blocks(region)]
+    pairs = {(place, number) for place, number, _ in found}
+    return xxh3_64_intdigest("\n".join(text for *_, text in found)) >> 1, sorted(pairs) + [(place, None) for place in sorted({p for p, _ in pairs})]
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -278,21 +221,25 @@ def host(url: str = "url") -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
 
 
-def wrappers(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """Per host: its template blocks, induced from at most ``SAMPLE_PAGES`` pages.
+_PLACE = T.StructType().add("place", T.LongType()).add("slot", T.LongType())
 
-    Pages are ranked by a hash of their id without their text, and the ranking
-    is limited per host before the shuffle, so no host is too large.
-    """
-    ids = pages.select(F.col(page_id).alias("_id"), host(url).alias("_host")).where("_id is not null")
-    rank = F.row_number().over(Window.partitionBy("_host").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = ids.withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_PAGES).select("_id", "_host").distinct()
-    sample = pages.select(F.col(page_id).alias("_id"), F.col(html).alias("_html")).join(small_side(chosen), "_id")
 
-    def induced(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"_host": [group["_host"].iloc[0]], "_template": [induce([h for h in group["_html"] if h])]})
+@F.pandas_udf(T.StructType().add("article", T.LongType()).add("places", T.ArrayType(_PLACE)))
+def _places(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [places(html) for html in batch]
+        yield pd.DataFrame({"article": [a for a, _ in found], "places": [[{"place": p, "slot": n} for p, n in pairs] for _, pairs in found]})
+
 
-    return sample.groupBy("_host").applyInPandas(induced, "_host string, _template array<bigint>").where(F.size("_template") > 0)
+def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Per host with a template: _host, _template (its slots), counted over all pages with different articles."""
+    found = pages.select(host(url).alias("_host"), _places(html).alias("page"))
+    articles = found.groupBy("_host", "page.article").agg(F.min("page.places").alias("places"))
+    counts = articles.select("_host", F.inline("places")).groupBy("_host", "place", "slot").agg(F.count(F.lit(1)).alias("n"))
+    counts = written(counts.where(F.col("n") >= CONSTANT * LEAST_PAGES), "places")
+    total = counts.where("slot is null and n >= %d" % LEAST_PAGES).select("_host", "place", F.col("n").alias("pages"))
+    constant = counts.where("slot is not null").join(total, ["_host", "place"]).where(F.col("n") >= CONSTANT * F.col("pages"))
+    return constant.groupBy("_host").agg(F.collect_set("slot").alias("_template"))
 
 
 @F.pandas_udf(T.StringType())
@@ -301,12 +248,12 @@ def _extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Se
         yield pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(pages, templates)], dtype="object")
 
 
-def with_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
+def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
     """``pages`` with the main text of every page in column ``to``; '' for a null or empty page.
 
     Pages without a host share one template. A column already named ``to`` is replaced.
     """
-    known = small_side(wrappers(pages, page_id, url, html))
+    known = small_side(wrappers(pages, url, html))
     joined = pages.withColumn("_page_host", host(url)).join(known, F.col("_page_host") == F.col("_host"), "left")
     return joined.withColumn(to, _extracted(html, "_template")).select(*[c for c in pages.columns if c != to], to)
 
