@@ -39,6 +39,22 @@ def word_hashes(text: bytes | None) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.uint32)
 
 
+def mix64(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser: every input bit changes about half of the output bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def free_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` doesn't have yet, in any case of letters."""
+    taken = {c.lower() for c in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def utf8(column: str) -> Column:
     """A text column as bytes, which Arrow hands to Python without decoding."""
     return F.col(column).cast("string").cast("binary")
