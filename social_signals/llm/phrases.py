@@ -3,13 +3,14 @@
 After Toivonen: a sample of the texts proposes phrases that may be frequent. One
 pass over all texts then counts these phrases and their negative border, that
 is, every phrase that isn't proposed although both phrases one word shorter are.
-A border phrase that proves frequent shows that the sample missed something. It
-joins the proposed ones, and a further pass counts only the phrases that it lets
-in. When a pass brings no such phrase, all frequent phrases are known with their
-exact counts, whatever the sample was.
-
-The proposed phrases are held as a bitmap of fixed size. Two phrases may share a
-bit; then some infrequent phrases are counted too, and the result is the same.
+A border phrase that proves frequent shows that the sample missed something. A
+further pass then counts only what such phrases let in, and what that lets in,
+so no frequent phrase is missing, whatever the sample was.
+
+These passes count 64-bit hashes, which are small to shuffle. The last pass counts
+the phrases themselves, but only those whose hash was frequent, so the counts
+are exact. Sets of phrases are held as bitmaps of fixed size. Phrases may share a
+bit; then some infrequent ones are counted too, and the result is the same.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ COVERED_PERCENT = 100
 # The bitmap has 2**27 bits (16 MiB), which Spark's bitmap functions build in parts of 32,768.
 BITS, PART_BITS = 27, 32768
 # Bytes of text that are split into words at a time.
-SLICE = 1 << 21
+SLICE = 1 << 18
+# Hashes that are counted together before they leave a task.
+TOGETHER = 1 << 20
 
 _SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes(0x0A if b in _SEPARATORS else 0x20 if b == 0x09 else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
@@ -76,68 +79,89 @@ def _held(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def admitted(words: np.ndarray, piece: np.ndarray, proposed: np.ndarray, before: np.ndarray | None,
-             longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per phrase length from 2: where phrases begin whose two shorter phrases are proposed, and their hashes.
+def admitted(words: np.ndarray, piece: np.ndarray, proposed: np.ndarray, before: np.ndarray | None, longest: int) -> Iterator[np.ndarray]:
+    """Per length from 2: the hashes of phrases whose two shorter phrases are proposed.
 
-    Leaves out those that the bitmap ``before`` had let in already.
+    Given the bitmap ``before`` of an earlier pass, only phrases that it didn't
+    let in count, and each of them lets in longer ones at once.
     """
-    codes = words
+    codes, fresh = words, np.zeros(len(words), bool)
     for size in range(2, longest + 1):
         if len(codes) < 2:
             return
-        let = _held(proposed, codes)
-        fits = let[:-1] & let[1:] & (piece[:len(codes) - 1] == piece[size - 1:])
+        let = _held(proposed, codes) | fresh
+        fresh = let[:-1] & let[1:] & (piece[:len(codes) - 1] == piece[size - 1:])
         if before is not None:
             old = _held(before, codes)
-            fits &= ~(old[:-1] & old[1:])
-        codes = mix64(codes[:-1] * np.uint64(_BASE) + words[size - 1:])
-        at = np.flatnonzero(fits)
-        yield size, at, codes[at]
+            fresh &= ~(old[:-1] & old[1:])
+        codes = longer(codes, words, size)
+        yield codes[fresh]
+        if before is None:
+            fresh = np.zeros(len(codes), bool)
+
+
+def longer(codes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of phrases of ``size`` words from those of one word less."""
+    return mix64(codes[:-1] * np.uint64(_BASE) + words[size - 1:])
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, int, bytes]]:
-    texts: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-        texts.setdefault(lang, []).append(text)
-    for lang, listed in texts.items():
+    """Slices of the batch's texts with their language and its number; short texts share a slice."""
+    waiting: dict[str, list[bytes]] = {}
+    size: dict[str, int] = {}
+
+    def taken(lang: str) -> Iterator[tuple[str, int, bytes]]:
         seed = int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little")
-        for clean in slices(listed):
-            yield lang, seed, clean
+        size[lang] = 0
+        return ((lang, seed, clean) for clean in slices(waiting.pop(lang)))
+
+    for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        waiting.setdefault(lang, []).append(text.as_py())
+        size[lang] = size.get(lang, 0) + len(waiting[lang][-1])
+        if size[lang] >= SLICE:
+            yield from taken(lang)
+    for lang in list(waiting):
+        yield from taken(lang)
+
 
+def _hash_counter(sizes: range, proposed, before=None) -> Callable:
+    """Counts the hashes of the phrases that are let in, of the given lengths."""
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["code", "n"])
 
-def _sample_counter(size: int, proposed) -> Callable:
-    """Counts the hashes of the sample's phrases of one length."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [np.zeros(0, np.uint64)], 0
         for batch in batches:
             for _, seed, clean in _by_language(batch):
-                _, _, piece, codes = split_words(clean, seed)
-                if size > 1:
-                    codes = next((c for k, _, c in admitted(codes, piece, proposed.value, None, size) if k == size), codes[:0])
-                found, n = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["code", "n"])
+                _, _, piece, words = split_words(clean, seed)
+                groups = [words, *admitted(words, piece, proposed.value, before and before.value, sizes[-1])]
+                waiting += [codes for size, codes in enumerate(groups, 1) if size in sizes]
+                held += sum(len(codes) for size, codes in enumerate(groups, 1) if size in sizes)
+                if held >= TOGETHER:
+                    yield counted(waiting)
+                    waiting, held = waiting[:1], 0
+        yield counted(waiting)
 
     return count
 
 
-def _counter(proposed, before, longest: int) -> Callable:
-    """Counts phrases with their text; the first pass also counts all words, and their number as the phrase of no words."""
+def _phrase_counter(frequent, longest: int) -> Callable:
+    """Counts phrases whose hash is frequent, and all words of a language as its phrase of no words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, seed, clean in _by_language(batch):
                 start, end, piece, words = split_words(clean, seed)
-                groups = list(admitted(words, piece, proposed.value, before and before.value, longest))
-                if before is None:
-                    groups.append((1, np.arange(len(words)), words))
-                columns = [[b""], [0], [0], [len(words)]] if before is None else [[], [], [], []]
-                for size, at, codes in groups:
-                    found, first, n = np.unique(codes, return_index=True, return_counts=True)
-                    a, b = start[at[first]].tolist(), end[at[first] + size - 1].tolist()
-                    for column, values in zip(columns, ([clean[i:j] for i, j in zip(a, b)], [size] * len(a), found.view(np.int64).tolist(), n.tolist())):
-                        column.extend(values)
-                types = (pa.binary(), pa.int32(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *[pa.array(c, t) for c, t in zip(columns, types)]],
-                                                 ["lang", "phrase", "size", "code", "n"])
+                phrase, sizes, counts, codes = [b""], [0], [len(words)], words
+                for size in range(1, min(longest, len(words)) + 1):
+                    codes = codes if size == 1 else longer(codes, words, size)
+                    at = np.flatnonzero(_held(frequent.value, codes) & (piece[:len(codes)] == piece[size - 1:]))
+                    _, first, n = np.unique(codes[at], return_index=True, return_counts=True)
+                    phrase += [clean[i:j] for i, j in zip(start[at[first]].tolist(), end[at[first] + size - 1].tolist())]
+                    sizes += [size] * len(n)
+                    counts += n.tolist()
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), pa.array(phrase, pa.binary()), pa.array(sizes, pa.int32()),
+                                                  pa.array(counts, pa.int64())], ["lang", "phrase", "size", "n"])
 
     return count
 
@@ -152,37 +176,32 @@ def _bitmap(codes: DataFrame) -> np.ndarray:
     return out
 
 
-def proposals(texts: DataFrame, longest: int, least: int) -> np.ndarray:
-    """The bitmap of phrases that occur ``least`` times in the sample ``texts``, found length by length."""
-    share, proposed = texts.sparkSession.sparkContext.broadcast, np.zeros((1 << BITS) // 8, np.uint8)
-    for size in range(1, longest):
-        counts = texts.mapInArrow(_sample_counter(size, share(proposed)), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        found = _bitmap(counts.where(F.col("n") >= least))
-        if not found.any():
-            break
-        proposed = proposed | found
-    return proposed
+def frequent_hashes(texts: DataFrame, sizes: range, least: int, proposed: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """The bitmap of the hashes that occur ``least`` times among the phrases let in."""
+    send = texts.sparkSession.sparkContext.broadcast
+    counter = _hash_counter(sizes, send(proposed), None if before is None else send(before))
+    counts = texts.mapInArrow(counter, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return _bitmap(counts.where(F.col("n") >= least))
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, longest: int = LONGEST,
                      share: float = SAMPLE_SHARE, least: int = SAMPLE_COUNT) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``min_count`` times in its language: lang, phrase, size, n.
 
-    The row of size 0 holds the number of all words of the language.
+    The row of size 0 holds the number of all words of the language. A null
+    language counts as ``und``, a null text as empty, and each repeated row
+    again. Other columns play no part. An empty table gives no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.coalesce(utf8(text), F.lit(b"")).alias("text"))
-    proposed, before, passes = proposals(written(texts.sample(share, 17), "phrase-sample"), longest, least), None, None
-    send = docs.sparkSession.sparkContext.broadcast
-    while True:
-        now = send(proposed)
-        rows = texts.mapInArrow(_counter(now, before, longest), "lang string, phrase binary, size int, code long, n long")
-        counts = rows.groupBy("lang", "phrase").agg(F.min("size").alias("size"), F.min("code").alias("code"), F.sum("n").alias("n"))
-        found = written(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)).withColumn("phrase", F.col("phrase").cast("string")), "phrases")
-        passes = found if passes is None else passes.union(found)
-        wider = proposed | _bitmap(found.where((F.col("size") > 0) & (F.col("size") < longest)))
-        if np.array_equal(wider, proposed):
-            return passes.drop("code")
-        proposed, before = wider, now
+    sample, proposed = written(texts.sample(share, 17), "phrase-sample"), np.zeros((1 << BITS) // 8, np.uint8)
+    for size in range(1, longest + 1):
+        proposed |= frequent_hashes(sample, range(size, size + 1), least, proposed)
+    frequent = frequent_hashes(texts, range(1, longest + 1), min_count, proposed)
+    if (frequent & ~proposed).any():
+        frequent |= frequent_hashes(texts, range(2, longest + 1), min_count, proposed | frequent, proposed)
+    rows = texts.mapInArrow(_phrase_counter(docs.sparkSession.sparkContext.broadcast(frequent), longest), "lang string, phrase binary, size int, n long")
+    counts = rows.groupBy("lang", "phrase").agg(F.min("size").alias("size"), F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
+    return written(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
 
 
 def cut_score(a: str, n: str, left: str, right: str) -> F.Column:
