@@ -48,6 +48,13 @@ def lexicon_table(lexicon: DataFrame) -> DataFrame:
                  F.max(F.col("kind") == "negation").alias("negation")))
 
 
+def scoring_tables(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words with a valence, and the words that change the valence of others; for many calls, prepare them once."""
+    entries = lexicon_table(lexicon)
+    return (small_side(entries.where("valence <> 0").select("word", "valence")),
+            small_side(entries.where("booster is not null or negation").select("word", "booster", "negation")))
+
+
 def _in_context(word: Column, at: Column) -> Column:
     """A token with its side of the first 'but' and its three predecessors."""
     before = [(f"{name}{n}", F.get(f"_{field}", at - n)) for n in (1, 2, 3) for name, field in (("w", "words"), ("u", "upper"))]
@@ -55,18 +62,17 @@ def _in_context(word: Column, at: Column) -> Column:
                     *[value.alias(name) for name, value in before])
 
 
-def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+def score_texts(texts: DataFrame, lexicon: DataFrame | tuple[DataFrame, DataFrame], text_col: str = "text") -> DataFrame:
     """Scores of each distinct non-null text: ``text_col`` plus the four scores.
 
-    ``texts`` may hold repeats; each text is scored once.
+    ``texts`` may hold repeats; each text is scored once. ``lexicon`` is the
+    lexicon or its ``scoring_tables``.
     """
     distinct = (texts.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
                 .distinct()
                 .withColumn("_k1", F.xxhash64("_text"))
                 .withColumn("_k2", F.xxhash64(F.lit("s"), "_text")))
-    entries = lexicon_table(lexicon)
-    valences = small_side(entries.where("valence <> 0").select("word", "valence"))
-    context = small_side(entries.where("booster is not null or negation").select("word", "booster", "negation"))
+    valences, context = lexicon if isinstance(lexicon, tuple) else scoring_tables(lexicon)
     texts = distinct.withColumn("_tokens", whitespace_tokens("_text"))
     texts = texts.select("_text", "_k1", "_k2",
                          F.transform("_tokens", lambda t: F.regexp_replace(F.lower(t), r"^\p{P}+|\p{P}+$", "")).alias("_words"),

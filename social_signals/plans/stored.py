@@ -82,18 +82,18 @@ def load_into(stored_rows: DataFrame | None, batch: DataFrame, key: list[str], f
 
 # ---------------------------------------------------------------- posts
 
-def posts_candidates(spark: SparkSession, base: str) -> DataFrame:
-    raw = read_input(spark, base, "scraped_posts", ordered=True)
-    return normalize.normalize_scraped_posts(raw)
-
-
 def posts(spark: SparkSession, base: str) -> DataFrame:
     """The ``posts`` table: one row per (search_filter, tweet_id), first wins."""
     return materialized(spark, base, "posts", build_posts)
 
 
 def build_posts(spark: SparkSession, base: str) -> DataFrame:
-    cand = posts_candidates(spark, base)
+    return posts_of(read_input(spark, base, "scraped_posts", ordered=True))
+
+
+def posts_of(scraped: DataFrame) -> DataFrame:
+    """Rows of ``posts`` from scraped ones: once per search filter and post, first wins."""
+    cand = normalize.normalize_scraped_posts(scraped)
     valid = cand.where(F.col("search_filter").isNotNull() & F.col("tweet_id").isNotNull())
     return keys.first_per_key(valid, ["search_filter", "tweet_id"]).select(*normalize.POSTS_COLUMNS)
 
@@ -192,9 +192,13 @@ def api_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_api_posts(spark: SparkSession, base: str) -> DataFrame:
-    responses = read_input(spark, base, "api_responses", ordered=True)
+    return api_posts_of(read_input(spark, base, "api_responses", ordered=True), read_input(spark, base, "watch_accounts"))
+
+
+def api_posts_of(responses: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows of ``api_posts`` from saved responses: once per handle and text of the tracked accounts."""
     items = normalize.explode_api_responses(responses)
-    roster = (normalize.roster_handles(read_input(spark, base, "watch_accounts"), "social")
+    roster = (normalize.roster_handles(accounts, "social")
               .groupBy("handle").agg(F.min("account_group").alias("tenant")))
     roster = keys.small_side(roster)
     tenanted = items.join(roster, F.lower(items["twitter_handle"]) == roster["handle"]).drop("handle")
@@ -217,7 +221,12 @@ def build_first_page_posts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_posts(spark: SparkSession, base: str, profile: language.Profile, lexicon: DataFrame) -> DataFrame:
-    counted = normalize.spread_reactions(first_page_posts(spark, base))
+    return enriched_page_posts(first_page_posts(spark, base), profile, lexicon)
+
+
+def enriched_page_posts(first: DataFrame, profile: language.Profile, lexicon: DataFrame) -> DataFrame:
+    """Rows of ``page_posts`` from each post's first row: reaction counters, language and scores."""
+    counted = normalize.spread_reactions(first)
     scored = sentiment.with_scores(counted, "text", lexicon)
     langs = language.detect(counted.select("text").where(F.col("text").isNotNull()), profile, "text", "text")
     out = scored.join(langs, "text", "left")
@@ -225,11 +234,23 @@ def page_posts(spark: SparkSession, base: str, profile: language.Profile, lexico
 
 
 def page_comments(spark: SparkSession, base: str) -> DataFrame:
+    return page_comments_of(first_page_posts(spark, base))
+
+
+def page_comments_of(first: DataFrame) -> DataFrame:
     """Comments of each post's first row, once per (post_id, comment_id)."""
-    comments = normalize.explode_page_comments(first_page_posts(spark, base))
+    comments = normalize.explode_page_comments(first)
     return keys.first_per_key(comments, ["post_id", "comment_id"], "comment_pos").drop("comment_pos")
 
 
+def enriched_page_comments(comments: DataFrame, profile: language.Profile, lexicon: DataFrame) -> DataFrame:
+    """``page_comments`` with the language and sentiment of each comment."""
+    scored = sentiment.with_scores(comments.drop("post_url"), "comment_text", lexicon)
+    langs = language.detect(comments.select("comment_text").where(F.col("comment_text").isNotNull()), profile, "comment_text", "comment_text")
+    return scored.join(langs, "comment_text", "left").select(
+        "post_id", "comment_id", "comment_url", "comment_text", "comment_time", "commenter_id", "sentiment", "language")
+
+
 # ---------------------------------------------------------------- channel exports
 
 LINES_PER_BUCKET = 1_000_000

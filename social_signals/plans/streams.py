@@ -9,7 +9,7 @@ from social_signals.operators import keys, normalize
 from social_signals.operators.normalize import LIVE_CHAT_COLUMNS, REPLAY_CHAT_COLUMNS
 from social_signals.plans import stored
 from social_signals.sources.tables import read_input
-from social_signals.streaming import chat
+from social_signals.streaming import chat, listings
 
 
 def chat_live_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -67,3 +67,10 @@ def chat_dedupe_bounded(spark: SparkSession, base: str, delay: str = "7 days") -
     rows = normalize.normalize_live_chat(live).where(F.size("reasons") == 0).select(*LIVE_CHAT_COLUMNS)
     chat.await_drained(chat.write_recent_distinct(rows, f"{folder}/live_chat", f"{folder}/_checkpoints/live_chat", delay))
     return spark.read.parquet(f"{folder}/live_chat").select(*LIVE_CHAT_COLUMNS)
+
+
+def chat_before_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Store the recorded chat of listed videos while both still arrive; chat waits for its video's listing."""
+    folder = stored.job_folder(spark, "chat_before_listing")
+    listings.drain_both(spark, base, folder)
+    return listings.stored_messages(spark, folder)
