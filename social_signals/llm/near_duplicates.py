@@ -8,7 +8,8 @@ probability Jaccard similarity of their weighted shingles. Texts that agree in
 a band of slots are compared with the bucket's best-connected text. The texts of
 buckets that still hold unconnected ones are then joined by prefix filter, which
 finds every similar pair: shingles are put in one order, rare ones first, and
-two similar texts share one of their first shingles. A link is kept if the texts
+two similar texts share one of their first shingles. Shingles that stand in one
+text only come first of all and link nothing. A link is kept if the texts
 share at least ``SIMILARITY`` of their distinct shingles. Linked texts form
 classes.
 
@@ -22,26 +23,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from social_signals.llm.common import read_table, utf8, word_hashes, written
+from social_signals.llm.common import mix64, read_table, utf8, word_hashes, written
 from social_signals.operators.keys import BROADCAST_ROW_LIMIT, small_side
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one band with probability 0.9998.
 BANDS, ROWS = 16, 4
-# Shingles are counted in so many counters; the counts only decide their order.
-COUNTERS = 1 << 16
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes about half of the output bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -53,7 +45,7 @@ def shingles(text: bytes | None) -> np.ndarray:
     out = np.zeros(count, np.uint64)
     for j in range(SHINGLE_WORDS):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[j:j + count] + np.uint64(1)
-    return _mix(out)
+    return mix64(out)
 
 
 def signature(keys: np.ndarray, weights: np.ndarray, slots: int = BANDS * ROWS) -> np.ndarray:
@@ -62,9 +54,9 @@ def signature(keys: np.ndarray, weights: np.ndarray, slots: int = BANDS * ROWS)
     time, turn = np.zeros(len(keys)), 0
     while len(keys):
         turn += 1
-        draw = _mix(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
+        draw = mix64(keys + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
         time = time - np.log(((draw >> np.uint64(11)) + 0.5) * 2.0 ** -53) / weights
-        slot = (_mix(draw) % np.uint64(slots)).astype(np.int64)
+        slot = (mix64(draw) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(first, slot, time)
         won = first[slot] == time
         owner[slot[won]] = keys[won]
@@ -81,7 +73,7 @@ def band_keys(text: bytes | None) -> np.ndarray:
     bands = signature(keys, 1 + np.log(counts)).reshape(BANDS, ROWS)
     out = np.arange(1, BANDS + 1, dtype=np.uint64)
     for j in range(ROWS):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + bands[:, j])
+        out = mix64(out * np.uint64(0x9E3779B97F4A7C15) + bands[:, j])
     return out.view(np.int64)
 
 
@@ -97,6 +89,12 @@ def _shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([np.unique(shingles(t).astype(np.uint32)).tobytes() for t in batch], dtype="object")
 
 
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _shingle_list(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        yield pd.Series([np.frombuffer(one, np.int32) for one in batch], dtype="object")
+
+
 def jaccard(a: bytes, b: bytes) -> float:
     """Similarity of two stored sets of 32-bit shingle hashes."""
     x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
@@ -186,22 +184,6 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(pairs.where(_similarity("sa", "sb") >= SIMILARITY).select("a", "b"), "links")
 
 
-def _counts(texts: DataFrame) -> np.ndarray:
-    """In how many texts the shingles of each counter occur."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for one in batch["set"]:
-                np.add.at(total, np.frombuffer(one, np.uint32) % COUNTERS, 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"counter": used, "n": total[used]})
-
-    found = texts.select("set").mapInPandas(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(COUNTERS, np.int64)
-    out[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return out
-
-
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``texts`` (node, root, set) that can be similar and have different roots; no similar pair is missing.
 
@@ -210,16 +192,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
     have at least as many left. For the longer text it is among the first
     fifth, for the shorter one among the first ninth.
     """
-    counts = _counts(texts)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def first_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            sets = [np.frombuffer(one, np.uint32) for one in batch]
-            yield pd.Series([s[np.lexsort((s, counts[s % COUNTERS]))][:len(s) // 5 + 1].view(np.int32) for s in sets], dtype="object")
-
     size = (F.length("set") / 4).cast("int").alias("size")
-    firsts = written(texts.select("node", "root", size, F.posexplode(first_shingles("set")).alias("place", "shingle")), "shingles")
+    rows = written(texts.select("node", "root", size, F.explode(_shingle_list("set")).alias("shingle")), "open-shingles")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    # Counted from the frequent end, so that shingles of one text only need no row.
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    firsts = rows.join(shared, "shingle").select("node", "root", "size", "shingle", (F.col("size") - from_end).alias("place"))
+    firsts = written(firsts.where("5 * place <= size"), "shingles")
     # Texts of a shingle's largest component are not paired with each other.
     parts = firsts.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
     tops = parts.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
@@ -239,15 +218,16 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     classes = near_duplicate_classes(docs, doc_id, text)
     keeps = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("node") == F.col("class_node"))
-    counted = written(classes.groupBy(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
-                      .agg(F.count(F.lit(1)).alias("_rows"), F.first(keeps).alias("_keeps")).where("_rows > 1 or not _keeps"), "dropped")
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_node"))
-    keyed = docs.withColumn("_text", text_node(text))
-    kept = keyed.join(small_side(counted), same, "left_anti").select(*docs.columns)
-    repeated = counted.where("_keeps")
+    counted = written(classes.groupBy("doc_id", "node").agg(F.count(F.lit(1)).alias("rows"), F.first(keeps).alias("keeps"))
+                      .where("rows > 1 or not keeps"), "dropped")
+    # The columns of docs travel as one, so that none of them can clash with those added here.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), text_node(text).alias("own"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("node"))
+    kept = keyed.join(small_side(counted), same, "left_anti").select("row.*")
+    repeated = counted.where("keeps")
     if repeated.isEmpty():
         return kept
-    one = keyed.join(small_side(repeated), same, "left_semi").dropDuplicates([doc_id, "_text"]).select(*docs.columns)
+    one = keyed.join(small_side(repeated), same, "left_semi").dropDuplicates(["id", "own"]).select("row.*")
     return kept.unionByName(one)
 
 

@@ -127,8 +127,14 @@ def test_one_document_of_each_class_stays(spark, corpus):
     assert near_duplicates.drop_near_duplicates(same).count() == 1
 
 
+def test_columns_with_any_name_stay(spark, corpus):
+    docs = table(spark, corpus).selectExpr("*", "1 as row", "2 as own", "3 as node", "4 as _text", "5 as keeps", "6 as id")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and {tuple(r)[-6:] for r in kept.collect()} == {(1, 2, 3, 4, 5, 6)}
+
+
 def test_signatures_estimate_weighted_similarity():
-    keys = near_duplicates._mix(np.arange(1, 61, dtype=np.uint64))
+    keys = near_duplicates.mix64(np.arange(1, 61, dtype=np.uint64))
     one, two = np.ones(60), np.ones(60)
     two[:20] = 3.0
     share = lambda a, b: np.mean(near_duplicates.signature(keys, a, 8192) == near_duplicates.signature(keys, b, 8192))
