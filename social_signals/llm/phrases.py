@@ -30,8 +30,8 @@ MIN_COUNT, LONGEST, TOP = 100, 5, 2000
 SAMPLE_SHARE, SAMPLE_COUNT = 1 / 8, 3
 # A phrase is dropped if a longer one has at least this percentage of its occurrences.
 COVERED_PERCENT = 100
-# The bitmap has 2**27 bits (16 MiB), which Spark's bitmap functions build in parts of 32,768.
-BITS, PART_BITS = 27, 32768
+# The bitmap has 2**25 bits (4 MiB), which Spark's bitmap functions build in parts of 32,768.
+BITS, PART_BITS = 25, 32768
 # Bytes of text that are split into words at a time.
 SLICE = 1 << 18
 # Hashes that are counted together before they leave a task.
@@ -178,10 +178,12 @@ def _bitmap(codes: DataFrame) -> np.ndarray:
 
 def frequent_hashes(texts: DataFrame, sizes: range, least: int, proposed: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
     """The bitmap of the hashes that occur ``least`` times among the phrases let in."""
-    send = texts.sparkSession.sparkContext.broadcast
-    counter = _hash_counter(sizes, send(proposed), None if before is None else send(before))
-    counts = texts.mapInArrow(counter, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    return _bitmap(counts.where(F.col("n") >= least))
+    sent = [None if bitmap is None else texts.sparkSession.sparkContext.broadcast(bitmap) for bitmap in (proposed, before)]
+    counts = texts.mapInArrow(_hash_counter(sizes, *sent), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    found = _bitmap(counts.where(F.col("n") >= least))
+    for bitmap in filter(None, sent):
+        bitmap.destroy()
+    return found
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, longest: int = LONGEST,
@@ -199,9 +201,12 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", mi
     frequent = frequent_hashes(texts, range(1, longest + 1), min_count, proposed)
     if (frequent & ~proposed).any():
         frequent |= frequent_hashes(texts, range(2, longest + 1), min_count, proposed | frequent, proposed)
-    rows = texts.mapInArrow(_phrase_counter(docs.sparkSession.sparkContext.broadcast(frequent), longest), "lang string, phrase binary, size int, n long")
+    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+    rows = texts.mapInArrow(_phrase_counter(sent, longest), "lang string, phrase binary, size int, n long")
     counts = rows.groupBy("lang", "phrase").agg(F.min("size").alias("size"), F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
-    return written(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
+    found = written(counts.withColumn("phrase", F.col("phrase").cast("string")), "phrases")
+    sent.destroy()
+    return found
 
 
 def cut_score(a: str, n: str, left: str, right: str) -> F.Column:
