@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from social_signals.llm.common import read_table, utf8, word_slices, written
+from social_signals.llm.common import free_name, read_table, utf8, word_slices, written
 
 WINDOW = 13
 # Suffixes sorted at a time, and benchmark words searched for at a time.
@@ -189,8 +189,8 @@ def is_contaminated(matches: str = "matches") -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones, columns unchanged."""
-    found = with_matches(docs, benchmark, to="_matches")
-    return found.where(~is_contaminated("_matches")).select(*docs.columns)
+    matches = free_name(docs, "matches")
+    return with_matches(docs, benchmark, to=matches).where(~is_contaminated(matches)).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:
