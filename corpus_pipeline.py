@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from social_signals.llm import decontamination, mixing, near_duplicates, sharding, toxicity
-from social_signals.llm.common import read_table, written
+from social_signals.llm.common import free_name, read_table, written
 
 SHARDS = 8
 
@@ -19,8 +19,8 @@ SHARDS = 8
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity cut; the classifier learns from the labelled ones."""
     model = toxicity.fit_on(docs, read_table(spark, sf_dir, "labels"), toxicity.learnable())
-    scored = toxicity.score_toxicity(docs, model, to="_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.CUT).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, to=score).where(F.col(score) < toxicity.CUT).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated to their sources' target weights, in random order."""
-    return mixing.mix_sources(docs, mixing.repetition_rates(docs), copy="_copy").select(*docs.columns)
+    return mixing.mix_sources(docs, mixing.repetition_rates(docs), copy=free_name(docs, "copy")).select(*docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
