@@ -37,7 +37,7 @@ def archive_lines(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = T.StructType([*SCRAPED_POSTS.fields, T.StructField("_broken", T.StringType())])
     line = F.trim(F.regexp_replace("line", r"^\s+|\s+$", ""))
     parsed = archives.where(F.length(line) > 0).withColumn(
-        "post", F.from_json(line, fields, {"columnNameOfCorruptRecord": "_broken"}))
+        "post", F.from_json(line, fields, {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"}))
     good = (line.startswith("{") & line.endswith("}") & F.col("post._broken").isNull()
             & F.col("post.link").isNotNull() & F.col("post.tweet").isNotNull())
     parsed = parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
