@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from social_signals.llm.common import read_table
+from social_signals.llm.common import free_name, read_table
 from social_signals.operators.keys import small_side
 
 # Larger means are drawn as a sum of parts of at most this mean, for which a
@@ -56,21 +56,20 @@ def mix_sources(docs: DataFrame, rates: DataFrame, source: str = "source", doc_i
 
     The draw depends on the seed, doc_id and text, so identical rows are
     repeated alike; documents that draw 0 are absent. Null is a source like any
-    other. A column already named ``copy`` is replaced.
+    other. A column already named ``copy`` is replaced; all others stay, whatever
+    their names.
     """
-    parts = F.greatest(F.ceil(F.col("_rate") / PART_MEAN), F.lit(1)).cast("int")
-    tables = (rates.where("_rate > 0").withColumn("_parts", parts)
-              .select("_source", "_parts", _distribution(F.col("_rate") / F.col("_parts")).alias("_table")))
-    key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    uniform = lambda part: F.xxhash64(F.col("_key"), part).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0),
-                        lambda n, part: n + F.size(F.filter("_table", lambda p: p <= uniform(part))))
-    tables = small_side(tables)
-    mixed = (docs.withColumn("_key", key).join(tables, docs[source].eqNullSafe(tables["_source"]))
-             .withColumn("_copies", drawn).where("_copies > 0")
-             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_copies")))))
-    order = F.xxhash64("_key", copy)
-    return mixed.select(*docs.drop(copy).columns, copy, order.alias("_order")).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    own, parts, table, key, copies, order = (free_name(docs, stem) for stem in ("source", "parts", "table", "key", "copies", "order"))
+    count = F.greatest(F.ceil(F.col("_rate") / PART_MEAN), F.lit(1)).cast("int")
+    tables = small_side(rates.where("_rate > 0").select(F.col("_source").alias(own), count.alias(parts), _distribution(F.col("_rate") / count).alias(table)))
+    uniform = lambda part: F.xxhash64(F.col(key), part).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col(parts)), F.lit(0),
+                        lambda n, part: n + F.size(F.filter(table, lambda p: p <= uniform(part))))
+    mixed = (docs.withColumn(key, F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))).join(tables, F.col(source).eqNullSafe(F.col(own)))
+             .withColumn(copies, drawn).where(F.col(copies) > 0)
+             .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))))
+    kept = [F.col(f"`{c}`") for c in docs.drop(copy).columns]
+    return mixed.select(*kept, copy, F.xxhash64(key, copy).alias(order)).repartition(order).sortWithinPartitions(order).drop(order)
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -170,6 +170,12 @@ def test_counts_follow_the_poisson_distribution(spark):
         assert abs(drawn.mean() - mean) < 5 * (mean / 8000) ** 0.5 and abs(drawn.var() / mean - 1) < 0.1
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = table(spark, [f"t{n}" for n in range(50)]).selectExpr("*", "1 as _key", "2 as _source", "3 as _rate", "4 as _parts", "5 as _order", "6 as _copies")
+    mixed = mixing.mix_sources(docs, mixing.repetition_rates(docs))
+    assert mixed.columns == [*docs.columns, "copy"] and {tuple(r)[6:12] for r in mixed.collect()} == {(1, 2, 3, 4, 5, 6)}
+
+
 def test_mixing_nothing(spark):
     docs = table(spark, [])
     assert mixing.mix_sources(docs, mixing.repetition_rates(docs)).collect() == []
@@ -191,7 +197,18 @@ def test_packing_equals_a_linear_search():
     rng = random.Random(4)
     for _ in range(60):
         sizes = sorted((rng.randrange(1, 50) for _ in range(rng.randrange(120))), reverse=True)
-        assert sharding.pack(sizes, 60) == plain_best_fit(sizes, 60)
+        packed = sharding.pack(sorted(Counter(sizes).items(), reverse=True), 60)
+        assert [number for _, number, count in packed for _ in range(count)] == plain_best_fit(sizes, 60)
+
+
+def test_every_group_is_packed_by_its_size(spark):
+    rng = random.Random(6)
+    sizes = [rng.choice([3, 3, 3, 7, 20, rng.randrange(1, 90)]) for _ in range(700)]
+    rows = spark.createDataFrame(list(enumerate(sizes)), "key long, size long")
+    placed = {r.key: r.shard for r in sharding.place_groups(rows, 5).collect()}
+    packed = sharding.pack_evenly(sorted(Counter(sizes).items(), reverse=True), 5)
+    assert len(placed) == len(sizes)
+    assert Counter((sizes[k], s) for k, s in placed.items()) == sum((Counter({(size, n): count}) for size, n, count in packed), Counter())
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
@@ -209,6 +226,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_sharding_keeps_columns_of_any_name(spark):
+    docs = table(spark, ["a", "b b", None, "a"]).selectExpr("*", "1 as _key", "2 as _own", "3 as key", "4 as size", "5 as _file", "6 as _place", "7 as _group", "8 as `a.b`")
+    placed = sharding.with_slots(sharding.shard_by_size(docs, 2))
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert [tuple(r)[6:14] for r in placed.collect()] == [(1, 2, 3, 4, 5, 6, 7, 8)] * 4
+
+
 def test_one_text_larger_than_a_shard_stands_alone(spark):
     placed = sharding.shard_by_size(table(spark, ["y" * 10_000] + ["z" * 10 + str(n) for n in range(300)]), 3).collect()
     alone = next(r.shard for r in placed if r.doc_id == 0)
