@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from social_signals.llm.common import read_table, written
+from social_signals.llm.common import free_name, read_table, written
 from social_signals.operators.keys import small_side
 
 # The share of the pages with a place in which a template text recurs there, and how many such pages it takes.
@@ -45,6 +45,14 @@ _WHERE = (r"(?:area|bar|block|bottom|box|buttons?|container|form|icons?|inner|le
 SKIPPED_NAMES = re.compile(rf"(?:^|\s)(?:{_WHERE}?[^a-z\s]++)*{_OTHER}(?:[^a-z\s]++(?:{_OTHER}|{_WHERE})?)*(?:$|\s)")
 # Text in such elements is not the article's, however much it is.
 DISCUSSION = re.compile(r"(?:^|[^a-z])(?:comments?|replies|respond|related)(?:$|[^a-z])")
+# An article's own header holds its title, and its text elements may be named by where they stand.
+OWN_HEADER = re.compile(r"(?:article|content|entry|post|story)[^a-z\s]*header")
+ANY_HEADER = re.compile(r"header")
+STANDING = re.compile(r"(?<![a-z])(?:side|widget)(?![a-z])")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXTS = HEADINGS | frozenset("blockquote figcaption figure li ol p pre table ul".split())
+# Articles that hold less than this share of the page's paragraphs are teasers.
+LEAST_SHARE = 0.25
 # An element that opens ends these open ones, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul dl".split())
@@ -55,14 +63,15 @@ class Node:
 
     ``wraps`` tells that it may hold the article although it names itself as
     something else, and ``amount`` counts the characters of its paragraphs and
-    of its other text outside links.
+    of its other text outside links. ``plain`` counts those of its paragraphs
+    outside skipped elements.
     """
 
-    __slots__ = ("tag", "path", "skipped", "children", "wraps", "amount")
+    __slots__ = ("tag", "path", "skipped", "children", "wraps", "amount", "plain")
 
     def __init__(self, tag: str, path: int, skipped: bool):
         self.tag, self.path, self.skipped, self.children = tag, path, skipped, []
-        self.wraps, self.amount = False, [0, 0]
+        self.wraps, self.amount, self.plain = False, [0, 0], 0
 
 
 class _Builder(HTMLParser):
@@ -91,8 +100,11 @@ class _Builder(HTMLParser):
                 break
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
-        skipped = tag in HIDDEN or tag in SKIPPED or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
-            tag not in ("html", "body") and names != " " and SKIPPED_NAMES.search(names))
+        inside = self.tags["article"] > 0
+        kind = (ANY_HEADER if inside else OWN_HEADER).sub("", names)
+        kind = STANDING.sub("", kind) if inside and tag in TEXTS else kind
+        skipped = tag in HIDDEN or tag in SKIPPED and not (inside and tag == "header") or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
+            tag not in ("html", "body") and names != " " and SKIPPED_NAMES.search(kind))
         parent = self.open[-1]
         node = Node(tag, xxh3_64_intdigest(f"{parent.path}/{tag}.{names.strip()}"), skipped)
         node.wraps = skipped and tag not in HIDDEN and not DISCUSSION.search(names)
@@ -116,6 +128,7 @@ class _Builder(HTMLParser):
         self.open[-1].children.append(data)
         if self.tags["p"] or not self.tags["a"]:
             self.open[-1].amount[not self.tags["p"]] += len(data.strip())
+            self.open[-1].plain += len(data.strip()) if self.tags["p"] else 0
 
     def keep_wrappers(self) -> None:
         """Open the elements around the article: those that hold the only
@@ -123,6 +136,8 @@ class _Builder(HTMLParser):
         for parent, node in reversed(self.nodes):
             if not node.skipped or node.wraps:
                 parent.amount = [x + y for x, y in zip(parent.amount, node.amount)]
+            if not node.skipped:
+                parent.plain += node.plain
         regions = _regions(self.root)
         if regions == [self.root]:
             inner = _regions(self.root, wrapped=True)
@@ -155,6 +170,7 @@ def parse(html: str) -> Node:
 def _regions(root: Node, wrapped: bool = False) -> list[Node]:
     """The outermost articles; without any the outermost main elements; else the whole page.
 
+    Articles or main elements count only if they hold a fair share of the page's paragraphs.
     They are looked for outside skipped elements, or (``wrapped``) also in those that may hold the article.
     """
     for tag in ("article", "main"):
@@ -165,7 +181,7 @@ def _regions(root: Node, wrapped: bool = False) -> list[Node]:
                 found.append(node)
             else:
                 waiting += [c for c in reversed(node.children) if isinstance(c, Node) and (not c.skipped or c.wraps and (wrapped or c.tag == "form"))]
-        if found:
+        if found and sum(n.plain for n in found) >= LEAST_SHARE * root.plain:
             return found
     return [root]
 
@@ -211,9 +227,19 @@ def places(html: str | None) -> tuple[int, list[tuple[int, int | None]]]:
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The page's article, its blocks joined by empty lines; '' for an empty page."""
-    kept = [text for region in _regions(parse(html or "")) for node, text in blocks(region) if not template or slot(node, text) not in template]
-    return "\n\n".join(kept)
+    """The page's article, its blocks joined by empty lines; '' for an empty page.
+
+    A heading that all pages share stays where the text below it is the page's own.
+    """
+    kept, own = [], False
+    for region in reversed(_regions(parse(html or ""))):
+        for node, text in reversed(blocks(region)):
+            constant = bool(template) and slot(node, text) in template
+            if not constant or own and node.tag in HEADINGS:
+                kept.append(text)
+            own = not constant or own and node.tag in HEADINGS
+        own = False
+    return "\n\n".join(reversed(kept))
 
 
 def host(url: str = "url") -> Column:
@@ -251,11 +277,13 @@ def _extracted(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Se
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html", to: str = "text") -> DataFrame:
     """``pages`` with the main text of every page in column ``to``; '' for a null or empty page.
 
-    Pages without a host share one template. A column already named ``to`` is replaced.
+    Pages without a host share one template. A column already named ``to`` is
+    replaced; all others stay, whatever their names.
     """
-    known = small_side(wrappers(pages, url, html))
-    joined = pages.withColumn("_page_host", host(url)).join(known, F.col("_page_host") == F.col("_host"), "left")
-    return joined.withColumn(to, _extracted(html, "_template")).select(*[c for c in pages.columns if c != to], to)
+    own, template = free_name(pages, "host"), free_name(pages, "template")
+    known = small_side(wrappers(pages, url, html).select(F.col("_host").alias(own), F.col("_template").alias(template)))
+    joined = pages.withColumn(free_name(pages, "page_host"), host(url)).join(known, F.col(free_name(pages, "page_host")) == F.col(own), "left")
+    return joined.select(*[F.col(f"`{c}`") for c in pages.columns if c != to], _extracted(html, template).alias(to))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
