@@ -31,13 +31,30 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation"],
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "LGPL-2.1": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "LGPL-3.0": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "AGPL-3.0": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
 }
 
+# Notices of one family differ in a word or two. Of each pair, one phrase must stand there as it is.
+NAMING = {
+    "GPL-2.0": [("the GNU General Public License",), ("General Public License version 2", "either version 2 of the")],
+    "GPL-3.0": [("the GNU General Public License",), ("General Public License version 3", "either version 3 of the")],
+    "LGPL-2.1": [("the GNU Lesser General Public",), ("either version 2.1 of",)],
+    "LGPL-3.0": [("the GNU Lesser General Public",), ("either version 3 of the",)],
+    "AGPL-3.0": [("the GNU Affero General Public",), ("either version 3 of the",)],
+}
+
 
 def words_of(text: Column) -> Column:
     """Lower-cased words; every character that is neither ASCII letter or digit nor beyond ASCII separates them."""
@@ -65,6 +82,13 @@ def _windows(table: DataFrame) -> DataFrame:
     return opened.select(*table.columns, "start", least.alias("band"))
 
 
+def _naming(license: str) -> Column:
+    """Hashes of the phrases that name a license: of each inner array, one must be found."""
+    hashed = lambda phrase: F.xxhash64(*[F.lit(word) for word in phrase.lower().replace(".", " ").split()])
+    groups = [F.array(*[hashed(phrase) for phrase in phrases]) for phrases in NAMING.get(license, [])]
+    return F.array(*groups).cast("array<array<bigint>>")
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, doc_id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """One row per document id and license found: doc_id, license, containment, first_word.
@@ -72,20 +96,23 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     ``containment`` is the best share of a template's shingles found in one
     place and ``first_word`` the position of the first window that shows it.
     Null, empty and short texts have no license; rows that repeat an id count
-    as one document; a template of fewer than five words matches nothing.
+    as one document; a template of fewer than five words matches nothing. A
+    notice of a family in ``NAMING`` counts only if it names the version.
     """
     known = [(name, notice) for name, notices in (templates or TEMPLATES).items() for notice in notices]
-    listed = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(notice).alias("notice")) for name, notice in known])
+    listed = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(notice).alias("notice"), _naming(name).alias("naming")) for name, notice in known])
     table = docs.sparkSession.range(1).select(F.inline(listed)).withColumn("words", words_of(F.col("notice"))).where(F.size("words") >= SHINGLE_WORDS)
-    table = table.select("license", _shingles(F.col("words")).alias("shingles"))
-    known_bands = _windows(table).select("band", F.struct("license", "shingles").alias("t")).distinct()
+    table = table.select("license", "naming", _shingles(F.col("words")).alias("shingles"))
+    known_bands = _windows(table).select("band", F.struct("license", "naming", "shingles").alias("t")).distinct()
     windows = _windows(docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words")).select("doc_id", _shingles(F.col("words")).alias("shingles")))
     # The templates are a short list in the code, so they are broadcast.
     found = windows.join(F.broadcast(known_bands), "band")
     size = F.size("t.shingles")
     around = F.slice("shingles", F.greatest(F.col("start") - size, F.lit(0)) + 1, 2 * size + WINDOW_SHINGLES)
     share = F.size(F.array_intersect("t.shingles", around)) / F.size(F.array_distinct("t.shingles"))
-    return (found.select("doc_id", F.col("t.license").alias("license"), share.alias("containment"), "start")
+    # No lambda here: it would end code generation, and each window's row would be copied with all its text's shingles.
+    named = (F.size("t.naming") == 0) | F.arrays_overlap(F.get("t.naming", 0), around) & F.arrays_overlap(F.get("t.naming", 1), around)
+    return (found.where(named).select("doc_id", F.col("t.license").alias("license"), share.alias("containment"), "start")
             .where(F.col("containment") >= CONTAINMENT).groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min("start").alias("first_word")))
 
