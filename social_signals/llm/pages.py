@@ -1,19 +1,25 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A place is the path of an element from the
-root, with classes and ids. A text that nearly all pages with its place repeat
-there belongs to the template, and what varies is content. All pages of a host
-count, those with the same article once, and layouts are told apart by their
-places. The template's texts form the host's wrapper. It is applied to every
-page, together with what markup says about itself: menus, headers, footers,
-sidebars, notices, adverts, forms and comments are named as such.
+Pages of one host share a template. The tree of every page is aligned with that
+of a reference page of its host and layout by simple tree matching: of two
+matched elements the children are matched in order, so that as much as possible
+fits. A slot of the reference that holds the same text on nearly all pages
+aligned with it belongs to the template; one whose text varies is content. All
+pages count, those with the same article once. The template's texts form the
+host's wrapper. It is applied to every page, together with what markup says about
+itself: menus, headers, footers, sidebars, notices, adverts, forms and comments
+are named as such.
+
+Pages have the same layout if their articles hold the same kinds of boxes. Pages
+of a layout that few share are aligned with the reference of the host's most
+common one.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,9 +31,15 @@ from xxhash import xxh3_64_intdigest
 from social_signals.llm.common import free_name, read_table, written
 from social_signals.operators.keys import small_side
 
-# The share of the pages with a place in which a template text recurs there, and how many such pages it takes.
+# The share of the pages aligned with a slot that repeat a template text there, and how many such pages it takes.
 CONSTANT = 0.9
 LEAST_PAGES = 5
+# A reference page has at most this many elements and texts, if its layout has such a page.
+REFERENCE_ITEMS = 200
+# Elements nested deeper than this are aligned as if they stood at this depth.
+ALIGNED_DEPTH = 60
+# Two equal texts count more than any number of elements that merely have the same name.
+EQUAL_TEXT = 1 << 20
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -55,29 +67,32 @@ TEXTS = HEADINGS | frozenset("blockquote figcaption figure li ol p pre table ul"
 LEAST_SHARE = 0.25
 # An element that opens ends these open ones, up to the nearest container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_FRAMES = frozenset("article body html main".split())
+_NUMBER = re.compile(r"[0-9]{3,}")
+_BOXES = frozenset("article aside div footer header main section".split())
 _CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul dl".split())
 
 
 class Node:
-    """An element: its tag, a number for its path from the root, whether it is no content, and its children.
+    """An element: its tag, numbers for its name and its path from the root, whether it is no content, and its children.
 
     ``wraps`` tells that it may hold the article although it names itself as
     something else, and ``amount`` counts the characters of its paragraphs and
     of its other text outside links. ``plain`` counts those of its paragraphs
-    outside skipped elements.
+    outside skipped elements. ``depth`` counts the blocks around it in its region.
     """
 
-    __slots__ = ("tag", "path", "skipped", "children", "wraps", "amount", "plain")
+    __slots__ = ("tag", "name", "path", "skipped", "children", "wraps", "amount", "plain", "depth")
 
-    def __init__(self, tag: str, path: int, skipped: bool):
-        self.tag, self.path, self.skipped, self.children = tag, path, skipped, []
-        self.wraps, self.amount, self.plain = False, [0, 0], 0
+    def __init__(self, tag: str, name: int, path: int, skipped: bool):
+        self.tag, self.name, self.path, self.skipped, self.children = tag, name, path, skipped, []
+        self.wraps, self.amount, self.plain, self.depth = False, [0, 0], 0, 0
 
 
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("", 0, False)
+        self.root = Node("", 0, 0, False)
         self.open = [self.root]
         self.tags: Counter[str] = Counter()
         self.nodes: list[tuple[Node, Node]] = []
@@ -106,7 +121,9 @@ class _Builder(HTMLParser):
         skipped = tag in HIDDEN or tag in SKIPPED and not (inside and tag == "header") or (named.get("role") or "").lower() in SKIPPED_ROLES or bool(
             tag not in ("html", "body") and names != " " and SKIPPED_NAMES.search(kind))
         parent = self.open[-1]
-        node = Node(tag, xxh3_64_intdigest(f"{parent.path}/{tag}.{names.strip()}"), skipped)
+        # Long numbers in names, and all names of what frames a page, differ from page to page.
+        name = tag if tag in _FRAMES or names == " " else f"{tag}.{_NUMBER.sub('', names).strip()}"
+        node = Node(tag, xxh3_64_intdigest(name) >> 1, xxh3_64_intdigest(f"{parent.path}/{name}"), skipped)
         node.wraps = skipped and tag not in HIDDEN and not DISCUSSION.search(names)
         parent.children.append(node)
         self.nodes.append((parent, node))
@@ -186,16 +203,18 @@ def _regions(root: Node, wrapped: bool = False) -> list[Node]:
     return [root]
 
 
-def blocks(region: Node) -> list[tuple[Node, str]]:
-    """The region's text block by block, each with the element it stands in."""
-    out: list[tuple[Node, str]] = []
+def blocks(region: Node, opened: list[Node] | None = None) -> Iterator[tuple[Node, str]]:
+    """The region's text block by block, each with the element it stands in.
+
+    Block elements are added to ``opened`` as they begin.
+    """
     parts: list[str] = []
 
-    def flush(node: Node) -> None:
+    def flush(node: Node) -> Iterator[tuple[Node, str]]:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            out.append((node, text))
+            yield node, text
 
     waiting: list[tuple[Node, Node | str | None]] = [(region, c) for c in reversed(region.children)]
     while waiting:
@@ -203,15 +222,17 @@ def blocks(region: Node) -> list[tuple[Node, str]]:
         if isinstance(item, str):
             parts.append(item)
         elif item is None:
-            flush(owner)
+            yield from flush(owner)
         elif not item.skipped:
             block = item.tag in BLOCKS
             if block:
-                flush(owner)
+                yield from flush(owner)
+                item.depth = owner.depth + 1
+                if opened is not None:
+                    opened.append(item)
                 waiting.append((item, None))
             waiting += [(item if block else owner, c) for c in reversed(item.children)]
-    flush(region)
-    return out
+    yield from flush(region)
 
 
 def slot(node: Node, text: str) -> int:
@@ -219,11 +240,92 @@ def slot(node: Node, text: str) -> int:
     return xxh3_64_intdigest(f"{node.path}\n{text}") >> 1
 
 
-def places(html: str | None) -> tuple[int, list[tuple[int, int | None]]]:
-    """A number for the page's article, and its (place, slot) pairs; each place also stands once without a slot."""
-    found = [(node.path >> 1, slot(node, text), text) for region in _regions(parse(html or "")) for node, text in blocks(region)]
-    pairs = {(place, number) for place, number, _ in found}
-    return xxh3_64_intdigest("\n".join(text for *_, text in found)) >> 1, sorted(pairs) + [(place, None) for place in sorted({p for p, _ in pairs})]
+def outline(html: str | None) -> tuple[int, int, list[int]]:
+    """Numbers for the page's article and for its layout, and its tree for ``aligned``.
+
+    The tree lists depth, name and slot of every element and text in page order.
+    An element has slot 0, a text has name 0.
+    """
+    tree: list[int] = []
+    texts, boxes = [], set()
+    for region in _regions(parse(html or "")):
+        tree += (0, region.name, 0)
+        boxes.add(region.path)
+        opened: list[Node] = []
+        for node, text in blocks(region, opened):
+            for item in opened:
+                tree += (min(item.depth, ALIGNED_DEPTH), item.name, 0)
+                if item.tag in _BOXES:
+                    boxes.add(item.path)
+            opened.clear()
+            tree += (min(node.depth, ALIGNED_DEPTH) + 1, 0, slot(node, text))
+            texts.append(text)
+    return xxh3_64_intdigest("\n".join(texts)) >> 1, xxh3_64_intdigest(repr(sorted(boxes))) >> 1, tree
+
+
+class Item:
+    """An element or text of an outline; an element with nothing but one text holds its slot itself."""
+
+    __slots__ = ("name", "slot", "children")
+
+    def __init__(self, name: int, slot: int):
+        self.name, self.slot, self.children = name, slot, []
+
+
+def tree_of(numbers: Iterable[int]) -> Item:
+    """The tree that an outline lists."""
+    root = Item(0, 0)
+    numbers = [int(n) for n in numbers]
+    above, items = [root], []
+    for depth, name, number in zip(numbers[::3], numbers[1::3], numbers[2::3]):
+        item = Item(name, number)
+        del above[depth + 1:]
+        above[-1].children.append(item)
+        above.append(item)
+        items.append(item)
+    for item in items:
+        if len(item.children) == 1 and item.children[0].slot:
+            item.slot, item.children = item.children[0].slot, []
+    return root
+
+
+def aligned(reference: Item, page: Item) -> dict[int, bool]:
+    """Simple tree matching: the reference's slots that have a counterpart on the page, and whether its text is the same."""
+    tables: dict[tuple[int, int], list[list[int]]] = {}
+
+    def score(a: Item, b: Item) -> int:
+        if not a.children or not b.children:
+            return 1 + EQUAL_TEXT * (a.slot == b.slot != 0)
+        rows = [[0] * (len(b.children) + 1)]
+        for x in a.children:
+            above, row, best = rows[-1], [0], 0
+            for n, y in enumerate(b.children):
+                best = max(best, above[n + 1])
+                if x.name == y.name:
+                    best = max(best, above[n] + score(x, y))
+                row.append(best)
+            rows.append(row)
+        tables[id(a), id(b)] = rows
+        return 1 + rows[-1][-1]
+
+    score(reference, page)
+    found: dict[int, bool] = {}
+    waiting = [(reference, page)]
+    while waiting:
+        a, b = waiting.pop()
+        if a.slot and b.slot:
+            found[a.slot] = found.get(a.slot, False) or a.slot == b.slot
+        rows = tables.get((id(a), id(b)))
+        i, j = len(a.children), len(b.children)
+        while rows and i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                waiting.append((a.children[i], b.children[j]))
+    return found
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -233,7 +335,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """
     kept, own = [], False
     for region in reversed(_regions(parse(html or ""))):
-        for node, text in reversed(blocks(region)):
+        for node, text in reversed(list(blocks(region))):
             constant = bool(template) and slot(node, text) in template
             if not constant or own and node.tag in HEADINGS:
                 kept.append(text)
@@ -247,24 +349,44 @@ def host(url: str = "url") -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
 
 
-_PLACE = T.StructType().add("place", T.LongType()).add("slot", T.LongType())
+_OUTLINE = T.StructType().add("article", T.LongType()).add("layout", T.LongType()).add("tree", T.ArrayType(T.LongType()))
+_SLOT = T.StructType().add("slot", T.LongType()).add("same", T.IntegerType())
 
 
-@F.pandas_udf(T.StructType().add("article", T.LongType()).add("places", T.ArrayType(_PLACE)))
-def _places(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+@F.pandas_udf(_OUTLINE)
+def _outlines(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [places(html) for html in batch]
-        yield pd.DataFrame({"article": [a for a, _ in found], "places": [[{"place": p, "slot": n} for p, n in pairs] for _, pairs in found]})
+        yield pd.DataFrame([outline(html) for html in batch], columns=_OUTLINE.names)
+
+
+@F.pandas_udf(T.ArrayType(_SLOT))
+def _aligned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    for references, trees in batches:
+        known: dict[bytes, Item] = {}
+        found = []
+        for reference, tree in zip(references, trees):
+            key = reference.tobytes()
+            known[key] = known.get(key) or tree_of(reference)
+            found.append([{"slot": s, "same": int(same)} for s, same in aligned(known[key], tree_of(tree)).items()])
+        yield pd.Series(found, dtype="object")
 
 
 def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Per host with a template: _host, _template (its slots), counted over all pages with different articles."""
-    found = pages.select(host(url).alias("_host"), _places(html).alias("page"))
-    articles = found.groupBy("_host", "page.article").agg(F.min("page.places").alias("places"))
-    counts = articles.select("_host", F.inline("places")).groupBy("_host", "place", "slot").agg(F.count(F.lit(1)).alias("n"))
-    counts = written(counts.where(F.col("n") >= CONSTANT * LEAST_PAGES), "places")
-    total = counts.where("slot is null and n >= %d" % LEAST_PAGES).select("_host", "place", F.col("n").alias("pages"))
-    constant = counts.where("slot is not null").join(total, ["_host", "place"]).where(F.col("n") >= CONSTANT * F.col("pages"))
+    found = pages.select(host(url).alias("_host"), _outlines(html).alias("page"))
+    outlines = written(found.groupBy("_host", "page.article").agg(F.min(F.struct("page.layout", "page.tree")).alias("page"))
+                       .select("_host", "page.*"), "outlines")
+    large = F.size("tree") > 3 * REFERENCE_ITEMS
+    layouts = outlines.groupBy("_host", "layout").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(large.alias("large"), F.xxhash64("tree").alias("order"), "tree"))["tree"].alias("reference"))
+    layouts = written(layouts, "layouts")
+    hosts = layouts.groupBy("_host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "reference"))["reference"].alias("common"))
+    references = layouts.join(hosts.where(F.col("pages") >= LEAST_PAGES), "_host").select(
+        "_host", "layout", F.when(F.col("n") >= LEAST_PAGES, F.col("reference")).otherwise(F.col("common")).alias("reference"))
+    pairs = outlines.join(small_side(references), ["_host", "layout"])
+    slots = pairs.select("_host", F.xxhash64("reference").alias("reference"), F.inline(_aligned("reference", "tree")))
+    counts = slots.groupBy("_host", "reference", "slot").agg(F.count(F.lit(1)).alias("pages"), F.sum("same").alias("same"))
+    constant = counts.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= CONSTANT * F.col("pages")))
     return constant.groupBy("_host").agg(F.collect_set("slot").alias("_template"))
 
 
