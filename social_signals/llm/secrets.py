@@ -4,8 +4,11 @@ Three patterns find assigned credentials, access keys and long hexadecimal
 strings. A conditional random field then tags every white-space token of the
 whole text as the beginning, the inside or the outside of a secret, from its
 shape, its neighbouring words and features of the file, and adds what the
-patterns do not cover. It learns from the patterns' own finds in a bounded
-sample of texts.
+patterns do not cover. It learns from a bounded sample of texts: from the values
+that the patterns find there, and from composed secrets and look-alikes (addresses,
+versions, times, file sums, order numbers) set between the texts' own words. In
+half of the examples the neighbouring words are hidden, so that a secret is also
+known by its shape alone.
 
 Decoding is exact Viterbi. A token whose "outside" score leads by more than any
 change of transitions can make up is outside on the best path whatever its
@@ -40,6 +43,7 @@ _LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 
 BEGIN, INSIDE, OUTSIDE = range(3)
 TRAINING_TEXTS = 4000
+EXAMPLES = 6000
 WINDOW = 24
 WORDS = 4096
 
@@ -51,6 +55,8 @@ _DIGIT = ((_BYTE >= 48) & (_BYTE <= 57)).astype(np.int32)
 _UPPER = ((_BYTE >= 65) & (_BYTE <= 90)).astype(np.int32)
 _LOWER = ((_BYTE >= 97) & (_BYTE <= 122)).astype(np.int32)
 _MARK = np.isin(_BYTE, list(b"=:\"'+/_-")).astype(np.int32)
+_CLASS = (_DIGIT + 2 * _UPPER + 3 * _LOWER).astype(np.int8)
+_DOT, _HYPHEN = np.isin(_BYTE, list(b".:/@,")).astype(np.int32), (_BYTE == 45).astype(np.int32)
 _SPACE = np.isin(_BYTE, list(b" \t\n\r\x0b\x0c"))
 # A token's word number is the sum of one fixed number per lower-cased byte.
 _LETTER = np.random.default_rng(11).integers(0, 1 << 20, 256).astype(np.int32)
@@ -67,13 +73,13 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of the white-space tokens, and four feature numbers for each:
-    shape, previous word, next word, file."""
+    """Byte starts and ends of the white-space tokens, and five feature numbers for each:
+    shape, previous word, next word, file, and how letters, digits and punctuation mix."""
     values = np.frombuffer(data, np.uint8)
     edge = np.diff(np.concatenate([[0], (~_SPACE[values]).astype(np.int8), [0]]))
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     if not len(starts):
-        return starts, ends, np.zeros((0, 4), np.int64)
+        return starts, ends, np.zeros((0, 5), np.int64)
     total = lambda table: np.add.reduceat(table[values], starts)
     length, digits, upper, lower = ends - starts, total(_DIGIT), total(_UPPER), total(_LOWER)
     shape = np.searchsorted([4, 8, 12, 16, 20, 32], length, side="right")
@@ -81,15 +87,60 @@ def tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shape = (shape * 2 + (upper > 1)) * 2 + (lower > 0)
     shape = shape * 2 + (total(_MARK) > 0)
     words = (total(_LETTER) - _LETTER[32] * (np.diff(np.append(starts, len(values))) - length)) % (WORDS - 1) + 1
-    features = np.zeros((len(starts), 4), np.int64)
+    classes = _CLASS[values]
+    turns = np.zeros(len(values), np.int32)
+    turns[1:] = (classes[1:] != classes[:-1]) & (classes[1:] > 0) & (classes[:-1] > 0)
+    mix = np.searchsorted([0.08, 0.2, 0.33, 0.5], np.add.reduceat(turns, starts) / length, side="right")
+    features = np.zeros((len(starts), 5), np.int64)
     features[:, 0] = shape
     features[1:, 1] = words[:-1]
     features[:-1, 2] = words[1:]
     features[:, 3] = np.searchsorted([0.02, 0.2], (digits > 0).mean(), side="right")
+    features[:, 4] = (mix * 3 + np.minimum(total(_DOT), 2)) * 3 + np.minimum(total(_HYPHEN), 2)
     return starts, ends, features
 
 
 SHAPES = 7 * 4 * 8
+MIXES = 5 * 3 * 3
+
+_DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_ANY = _DIGITS + _LETTERS + _LETTERS.upper()
+# Words that often stand before a secret or before a look-alike, and beginnings that issuers give their keys.
+SECRET_LEADS = "key key: credentials: login pwd pwd: passphrase: passcode bearer authorization: auth: pass: private signing client_secret: pin:".split()
+OTHER_LEADS = "from host version build at on order invoice id: request see file sum: checksum: etag: call part no. model commit".split()
+KEY_BEGINNINGS = ["", "", "", "", "ghp_", "sk_live_", "xoxb-", "glpat-", "AIza", "npm_"]
+
+
+def composed_secret(rng: np.random.Generator) -> list[str]:
+    """An invented secret: one random token, or a key written in groups."""
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    if rng.random() < 0.15:
+        return [draw(_ANY, 8) for _ in range(rng.integers(3, 6))]
+    letters = _ANY + ["", "", "+/", "-_", "!#$%&*"][rng.integers(5)] if rng.random() < 0.7 else _DIGITS + _LETTERS
+    token = KEY_BEGINNINGS[rng.integers(len(KEY_BEGINNINGS))] + draw(letters, rng.integers(14, 48))
+    return [["{}", "{}", '"{}"', "'{}',", "{}."][rng.integers(5)].format(token)]
+
+
+def composed_other(rng: np.random.Generator) -> list[str]:
+    """An invented token that looks like a secret but is none."""
+    draw = lambda letters, n: "".join(rng.choice(list(letters), n))
+    number = lambda top: str(rng.integers(top))
+    word = lambda: draw(_LETTERS, rng.integers(3, 10))
+    kinds = (lambda: ".".join(number(256) for _ in range(4)) + ["", f":{number(9999)}"][rng.integers(2)],
+             lambda: f"v{number(30)}.{number(30)}.{number(99)}-rc{number(9)}",
+             lambda: f"2024-0{rng.integers(1, 10)}-1{number(10)}T1{number(10)}:3{number(10)}:00Z",
+             lambda: "-".join(draw("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
+             lambda: draw("0123456789ABCDEF", [32, 40, 64][rng.integers(3)]),
+             lambda: f"https://{word()}.example.com/{word()}/{word()}-{word()}?id={number(99999)}",
+             lambda: f"/usr/{word()}/{word()}{number(9)}.{draw(_LETTERS, 2)}",
+             lambda: f"{word()}.{word()}{number(99)}@{word()}.example",
+             lambda: draw(_DIGITS, rng.integers(5, 20)),
+             lambda: "+" + "-".join(draw(_DIGITS, n) for n in (2, 3, 7)),
+             lambda: f"{draw(_LETTERS.upper(), 3)}-{draw(_DIGITS, 5)}-{draw(_LETTERS.upper(), 2)}",
+             lambda: word() + "".join(word().capitalize() for _ in range(rng.integers(1, 4))),
+             lambda: "-".join(word() for _ in range(rng.integers(2, 5))),
+             lambda: word() + word() + word())
+    return [["{}", "{}", "{},", "({})", "{}!!"][rng.integers(5)].format(kinds[rng.integers(len(kinds))]())]
 
 
 @dataclass
@@ -103,26 +154,58 @@ class Field:
         return sum(table[features[..., k]] for k, table in enumerate(self.tables))
 
 
+def _tags(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The tokens' tags by the patterns: the first token of each value found begins a secret."""
+    tags = np.full(len(starts), OUTSIDE)
+    for kind, start, end in pattern_spans(text):
+        start = PATTERNS[0][1].match(text, start).start(1) if kind == "assign" else start
+        a = len(text[:start].encode())
+        own = np.flatnonzero((starts < a + len(text[start:end].encode())) & (ends > a))
+        tags[own], tags[own[0]] = INSIDE, BEGIN
+    return tags
+
+
+def _composed(rng: np.random.Generator, words: list[str], file: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of ``WINDOW`` tokens: a text's own words around a composed secret or look-alike."""
+    secret = rng.random() < 0.5
+    new = composed_secret(rng) if secret else composed_other(rng)
+    leads = SECRET_LEADS if secret == (rng.random() < 0.9) else OTHER_LEADS
+    lead = [leads[rng.integers(len(leads))]] if rng.random() < 0.7 else []
+    rest = WINDOW - len(lead) - len(new)
+    first, at = rng.integers(len(words) - rest + 1), rng.integers(rest + 1)
+    line = " ".join([*words[first:first + at], *lead, *new, *words[first + at:first + rest]])
+    starts, ends, features = tokens(line.encode())
+    features[:, 3] = file
+    tags = _tags(line, starts, ends)
+    if secret:
+        at += len(lead)
+        tags[at:at + len(new)], tags[at] = INSIDE, BEGIN
+    return features, tags
+
+
 def fit(texts: list[str], rounds: int = 120, rate: float = 0.3) -> Field:
-    """Maximum likelihood on windows of ``WINDOW`` tokens around the patterns' finds and as many others."""
+    """Maximum likelihood on windows of ``WINDOW`` tokens: around the patterns' finds, elsewhere in the texts, and composed ones."""
     rng = np.random.default_rng(5)
-    rows, tags = [], []
+    rows, tags, known = [], [], []
     for text in texts:
-        data = text.encode()
-        starts, ends, features = tokens(data)
+        starts, ends, features = tokens(text.encode())
         if len(starts) < WINDOW:
             continue
-        gold = np.full(len(starts), OUTSIDE)
-        for _, start, end in pattern_spans(text):
-            a, b = len(text[:start].encode()), len(text[:end].encode())
-            own = np.flatnonzero((starts < b) & (ends > a))
-            gold[own] = np.where(gold[own] == OUTSIDE, INSIDE, gold[own])
-            gold[own[0]] = BEGIN if own[0] == 0 or gold[own[0] - 1] == OUTSIDE else gold[own[0]]
-        for at in [*np.flatnonzero(gold == BEGIN)[:8], rng.integers(len(starts))]:
+        gold = _tags(text, starts, ends)
+        for at in [*np.flatnonzero(gold == BEGIN)[:8], *rng.integers(len(starts), size=2)]:
             at = int(np.clip(at - rng.integers(WINDOW), 0, len(starts) - WINDOW))
-            rows.append(features[at:at + WINDOW])
+            rows.append(features[at:at + WINDOW].copy())
             tags.append(gold[at:at + WINDOW])
-    field = Field([np.zeros((n, 3)) for n in (SHAPES, WORDS, WORDS, 3)], np.zeros((3, 3)))
+        at = rng.integers(len(starts) - WINDOW + 1)
+        known.append((text.encode()[starts[at]:ends[at + WINDOW - 1]].decode(), features[0, 3]))
+    for n in range(EXAMPLES if known else 0):
+        excerpt, file = known[n % len(known)]
+        features, gold = _composed(rng, re.split(r"[ \t\n\r\x0b\x0c]+", excerpt), file)
+        rows.append(features)
+        tags.append(gold)
+    for row in rows[::2]:
+        row[:, 1:3] = 0
+    field = Field([np.zeros((n, 3)) for n in (SHAPES, WORDS, WORDS, 3, MIXES)], np.zeros((3, 3)))
     field.tables[0][:, OUTSIDE] = 8.0
     if not rows:
         return field
@@ -140,28 +223,29 @@ def fit(texts: list[str], rounds: int = 120, rate: float = 0.3) -> Field:
         for weights, grad, total in zip([*field.tables, field.transition], grads, sums):
             total += grad ** 2
             weights += rate * grad / np.sqrt(total)
+    # A secret has a beginning.
+    field.transition[OUTSIDE, INSIDE] = -50.0
     return field
 
 
 def _marginals(emission: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tag probabilities of each token, and expected tag pairs, by forward and backward sums."""
-    count, length, _ = emission.shape
-    weight, move = np.exp(emission - emission.max(-1, keepdims=True)), np.exp(transition)
-    ahead, back = np.empty_like(weight), np.ones_like(weight)
-    ahead[:, 0] = weight[:, 0]
+    length = emission.shape[1]
+    # By token, tag and window, so that every step works on whole rows of memory.
+    weight = np.exp(emission - emission.max(-1, keepdims=True)).transpose(1, 2, 0).copy()
+    move, ahead, back = np.exp(transition), np.empty_like(weight), np.ones_like(weight)
+    ahead[0] = weight[0]
     for t in range(1, length):
-        ahead[:, t] = (ahead[:, t - 1] @ move) * weight[:, t]
-        ahead[:, t] /= ahead[:, t].sum(-1, keepdims=True)
+        ahead[t] = (move.T @ ahead[t - 1]) * weight[t]
+        ahead[t] /= ahead[t].sum(0)
+    pairs = np.zeros((3, 3))
     for t in range(length - 2, -1, -1):
-        back[:, t] = (back[:, t + 1] * weight[:, t + 1]) @ move.T
-        back[:, t] /= back[:, t].sum(-1, keepdims=True)
+        after = weight[t + 1] * back[t + 1]
+        back[t] = move @ after
+        pairs += move * ((ahead[t] / (ahead[t] * back[t]).sum(0)) @ after.T)
+        back[t] /= back[t].sum(0)
     states = ahead * back
-    states /= states.sum(-1, keepdims=True)
-    pairs = np.zeros((3, 3))
-    for t in range(length - 1):
-        joint = ahead[:, t, :, None] * move * (weight[:, t + 1] * back[:, t + 1])[:, None]
-        pairs += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
-    return states, pairs
+    return (states / states.sum(1, keepdims=True)).transpose(2, 0, 1), pairs
 
 
 def viterbi(emission: np.ndarray, transition: np.ndarray) -> np.ndarray:
