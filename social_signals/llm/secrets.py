@@ -6,7 +6,7 @@ whole text as the beginning, the inside or the outside of a secret, from its
 shape, its neighbouring words and features of the file, and adds what the
 patterns do not cover. It learns from a bounded sample of texts: from the values
 that the patterns find there, and from composed secrets and look-alikes (addresses,
-versions, times, file sums, order numbers) set between the texts' own words. In
+versions, times, file sums, product names) set between the texts' own words. In
 half of the examples the neighbouring words are hidden, so that a secret is also
 known by its shape alone.
 
@@ -90,7 +90,7 @@ def tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     classes = _CLASS[values]
     turns = np.zeros(len(values), np.int32)
     turns[1:] = (classes[1:] != classes[:-1]) & (classes[1:] > 0) & (classes[:-1] > 0)
-    mix = np.searchsorted([0.08, 0.2, 0.33, 0.5], np.add.reduceat(turns, starts) / length, side="right")
+    mix = np.searchsorted([3, 6, 8, 11, 15], np.add.reduceat(turns, starts), side="right")
     features = np.zeros((len(starts), 5), np.int64)
     features[:, 0] = shape
     features[1:, 1] = words[:-1]
@@ -101,7 +101,7 @@ def tokens(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 SHAPES = 7 * 4 * 8
-MIXES = 5 * 3 * 3
+MIXES = 6 * 3 * 3
 
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _ANY = _DIGITS + _LETTERS + _LETTERS.upper()
@@ -138,6 +138,8 @@ def composed_other(rng: np.random.Generator) -> list[str]:
              lambda: "+" + "-".join(draw(_DIGITS, n) for n in (2, 3, 7)),
              lambda: f"{draw(_LETTERS.upper(), 3)}-{draw(_DIGITS, 5)}-{draw(_LETTERS.upper(), 2)}",
              lambda: word() + "".join(word().capitalize() for _ in range(rng.integers(1, 4))),
+             lambda: word()[:5] + word()[:6].capitalize() + number(2100),
+             lambda: word()[:5].capitalize() + word()[:6].capitalize() + number(30) + "".join(word()[:5].capitalize() for _ in range(rng.integers(3))),
              lambda: "-".join(word() for _ in range(rng.integers(2, 5))),
              lambda: word() + word() + word())
     return [["{}", "{}", "{},", "({})", "{}!!"][rng.integers(5)].format(kinds[rng.integers(len(kinds))]())]
