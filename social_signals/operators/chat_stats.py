@@ -17,6 +17,21 @@ def daily_activity(live: DataFrame) -> DataFrame:
                  F.count_if(F.col("author_is_moderator")).alias("moderator_messages")))
 
 
+def viewer_retention(chat: DataFrame) -> DataFrame:
+    """Per channel, week of the first message (cohort) and later week: how many of the cohort wrote, and their share.
+
+    Weeks begin on Monday. Messages are reduced to one row per viewer and week
+    before anything else, so busy viewers and channels cost no more than quiet ones.
+    """
+    week = F.to_date(F.date_trunc("week", "formatted_date"))
+    active = chat.where("author_id is not null and formatted_date is not null").select("streamer", "author_id", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("streamer", "author_id"))
+    counts = active.withColumn("cohort", first).groupBy("streamer", "cohort", "week").agg(F.count(F.lit(1)).alias("viewers"))
+    size = F.max(F.when(F.col("week") == F.col("cohort"), F.col("viewers"))).over(Window.partitionBy("streamer", "cohort"))
+    return counts.select("streamer", "cohort", F.floor(F.date_diff("week", "cohort") / 7).cast("int").alias("weeks_later"), "viewers",
+                         (F.col("viewers") / size).alias("share"))
+
+
 def first_time_chatters(live: DataFrame) -> DataFrame:
     """Per (streamer, day): authors whose earliest message there is that day."""
     first = (live.where(F.col("author_id").isNotNull())

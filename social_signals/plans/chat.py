@@ -29,6 +29,11 @@ def first_time_chatters(spark: SparkSession, base: str) -> DataFrame:
     return chat_stats.first_time_chatters(stored.live_chat(spark, base))
 
 
+def viewer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the viewers who first chatted in a channel in one week came back in each later week."""
+    return chat_stats.viewer_retention(stored.live_chat(spark, base))
+
+
 def chat_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Per channel and author: bursts of messages split by gaps over 30 minutes."""
     return chat_stats.sessions(stored.live_chat(spark, base))
