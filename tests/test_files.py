@@ -76,3 +76,14 @@ def test_api_response_files(spark):
     got = {r["file_name"]: (r["meta"]["result_count"], r["data"]) for r in df.collect()}
     assert got["acme_news_20240103.json"] == (0, None)
     assert got["acme_news_20240102.json"][1][0]["text"] == "hi #x"
+
+
+def test_routed_folders_are_moved_into_place_by_several_writes(spark, tmp_path):
+    path = str(tmp_path / "routed")
+    rows = spark.range(40).select((F.col("id") % 20).alias("k"), F.when(F.col("id") % 3 > 0, "x").alias("part"), "id")
+    files.write_routed(rows, path, ["k", "part"])
+    # A file's name holds the id of the write that made it.
+    assert len({f.name.split("-", 2)[2] for f in (tmp_path / "routed").rglob("part-*.parquet")}) > 1
+    files.write_routed(rows.where("k = 3").withColumn("id", -F.col("id")), path, ["k", "part"])
+    back = spark.read.schema(rows.schema).parquet(path)
+    assert sorted(r.id for r in back.collect()) == sorted(-n if n % 20 == 3 else n for n in range(40))
