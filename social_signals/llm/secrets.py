@@ -10,10 +10,9 @@ versions, times, file sums, product names) set between the texts' own words. In
 half of the examples the neighbouring words are hidden, so that a secret is also
 known by its shape alone.
 
-Decoding is exact Viterbi. A token whose "outside" score leads by more than any
-change of transitions can make up is outside on the best path whatever its
-neighbours are, so the path is only computed for the stretches between such
-tokens.
+Decoding is exact Viterbi. Most tokens lie in no stretch that could score better as
+a secret than left outside, so the path is only computed for the stretches between
+such tokens.
 """
 
 from __future__ import annotations
@@ -264,12 +263,21 @@ def viterbi(emission: np.ndarray, transition: np.ndarray) -> np.ndarray:
 
 
 def decode(emission: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """``viterbi``, computed only between tokens that are outside on every best path."""
-    gain = [0.0]
-    for s in (BEGIN, INSIDE):
-        into, out = transition[:, s] - transition[:, OUTSIDE], transition[s] - transition[OUTSIDE]
-        gain.append(max(into.max(), 0) + max(out.max(), 0))
-    sure = emission[:, OUTSIDE] - emission[:, :OUTSIDE].max(-1) > max(gain)
+    """``viterbi``, computed only where a secret can lie.
+
+    On the best path no stretch of a secret scores less than the same stretch
+    left outside. So a token is outside if every stretch around it would lose,
+    even with the best moves between tags. Running sums tell this for all tokens at once.
+    """
+    if not len(emission):
+        return np.zeros(0, np.int64)
+    gain = transition - transition[OUTSIDE, OUTSIDE]
+    inner = gain[:OUTSIDE, :OUTSIDE].max()
+    ends = max(gain[OUTSIDE, :OUTSIDE].max(), 0) + max(gain[:OUTSIDE, OUTSIDE].max(), 0)
+    total = np.concatenate([[0.0], np.cumsum(emission[:, :OUTSIDE].max(-1) - emission[:, OUTSIDE] + inner)])
+    best = np.maximum.accumulate(total[:0:-1])[::-1] - np.minimum.accumulate(total[:-1])
+    # The allowance covers rounding in the running sums.
+    sure = best + ends - inner < -1e-9 * (1 + np.abs(total).max())
     tags = np.full(len(emission), OUTSIDE)
     edge = np.diff(np.concatenate([[0], (~sure).astype(np.int8), [0]]))
     for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
