@@ -35,9 +35,10 @@ def apply_translations(df: DataFrame, text_col: str, results: DataFrame) -> Data
     and keeps the old language in ``original_language``; status 400 only
     marks it translated; anything else leaves the row pending.
     """
-    latest = small_side(latest_results(results))
-    cond = (df[text_col] == latest["_t_text"]) & (df["language"] == latest["_t_lang"])
-    joined = df.join(latest, cond, "left")
+    # One row per text, its results by language: rows that already lie together by text aren't shuffled again.
+    by_language = F.map_from_entries(F.collect_list(F.struct("_t_lang", "_res"))).alias("_by_language")
+    latest = small_side(latest_results(results.where(F.col("language").isNotNull())).groupBy("_t_text").agg(by_language))
+    joined = df.join(latest, df[text_col] == latest["_t_text"], "left").withColumn("_res", F.try_element_at("_by_language", df["language"]))
     pending = pending_translation(F.col("language"), F.col("translated"))
     ok = pending & (F.col("_res.status") == OK)
     refused = pending & (F.col("_res.status") == REFUSED)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -154,3 +155,16 @@ def test_drain_rounds_match_a_simulation_and_one_backfill(spark, tmp_path):
         assert report == simulated_drain(rows, batch_rows)
         once = enrich.backfill_sentiment(table, "tweet", lexicon(spark))
         assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_translations_leave_rows_where_they_lie_by_text(spark, monkeypatch):
+    monkeypatch.setattr(translation, "small_side", lambda df: df)
+    rows = spark.createDataFrame([("hola", "es", False, "es"), ("hola", None, False, None), ("hola", "fr", False, "fr")],
+                                 "tweet string, language string, translated boolean, original_language string")
+    results = spark.createDataFrame([("hola", "es", 1, 200, "hello"), ("hola", "fr", 1, 400, None), ("hola", None, 1, 200, "no")],
+                                    "text string, language string, requested_at int, status int, translated_text string")
+    done = translation.apply_translations(rows.repartition(3, "tweet"), "tweet", results.hint("merge"))
+    assert sorted(map(repr, map(tuple, done.collect()))) == sorted(map(repr, [
+        ("hello", "en", True, "es"), ("hola", None, False, None), ("hola", "fr", True, "fr")]))
+    shuffled_by = re.findall(r"hashpartitioning\((tweet[^)]*)\)", done._jdf.queryExecution().executedPlan().toString())
+    assert not any("language" in columns for columns in shuffled_by)
