@@ -89,7 +89,7 @@ def detect(df: DataFrame, profile: Profile, key: str, text_col: str,
     ``key`` must identify rows of ``df`` (for instance a text itself). Inside
     the job each key travels as a pair of 64-bit hashes, so shuffled n-gram
     and score rows never carry a long text; the keys are joined back once at
-    the end. A null key is never detected, and without any label every text is
+    the end, by a shuffle, as a broadcast would pass every text's result through the driver. A null key is never detected, and without any label every text is
     ``UNKNOWN``.
     """
     if not profile.labels:
@@ -105,5 +105,5 @@ def detect(df: DataFrame, profile: Profile, key: str, text_col: str,
     label = F.array_position(totals, F.array_max(totals)).cast("int")
     best = scores.select("_h1", "_h2", F.element_at(F.array(*map(F.lit, profile.labels)), label).alias("_best"))
     keys = df.select(key).distinct().select(key, *hashes)
-    return (keys.join(best, ["_h1", "_h2"], "left")
+    return (keys.join(best.hint("merge"), ["_h1", "_h2"], "left")
             .select(key, F.coalesce(F.col("_best"), F.lit(UNKNOWN)).alias(out_col)))

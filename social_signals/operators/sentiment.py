@@ -10,7 +10,8 @@ the count of neutral tokens and sum to 1.
 
 Texts are scored once each: every token is exploded together with its three
 predecessors, the lexicon is joined as a broadcast side of checked size, and
-tokens without a valence drop out before anything is shuffled. The sums are
+tokens without a valence drop out before anything is shuffled. What is worked out
+per text is joined by a shuffle, never sent through the driver. The sums are
 exact integers (micro-units), so a score never depends on the order in which
 partitions are added up.
 """
@@ -111,7 +112,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame | tuple[DataFrame, DataFram
     bangs = F.least(F.length("_text") - F.length(F.regexp_replace("_text", "!", "")), F.lit(EXCLAMATION_MAX))
     scored = distinct.select("_text", "_k1", "_k2", (bangs * int(EXCLAMATION_STEP * SCALE)).alias("ep"),
                              F.size(whitespace_tokens("_text")).alias("tokens")) \
-        .join(sums, ["_k1", "_k2"], "left")
+        .join(sums.hint("merge"), ["_k1", "_k2"], "left")
     s = F.coalesce(F.col("s"), F.lit(0))
     s = F.when(s > 0, s + F.col("ep")).when(s < 0, s - F.col("ep")).otherwise(s) / SCALE
     pos = F.coalesce(F.col("pos"), F.lit(0)).cast("double")

@@ -74,7 +74,8 @@ def text_results(spark: SparkSession, base: str, folder: str) -> tuple[StandingT
 
     def compute(new: DataFrame) -> DataFrame:
         scored = sentiment.score_texts(new, lexicon, "text")
-        return new.join(scored, "text").join(language.detect(new, profile, "text", "text"), "text").select("text", "version", "language", *SCORE_COLUMNS)
+        found = language.detect(new, profile, "text", "text")
+        return new.join(scored.hint("merge"), "text").join(found.hint("merge"), "text").select("text", "version", "language", *SCORE_COLUMNS)
 
     return StandingTable(spark, f"{folder}/text_results", ("text", "version")), compute
 

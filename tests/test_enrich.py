@@ -168,3 +168,10 @@ def test_translations_leave_rows_where_they_lie_by_text(spark, monkeypatch):
         ("hello", "en", True, "es"), ("hola", None, False, None), ("hola", "fr", True, "fr")]))
     shuffled_by = re.findall(r"hashpartitioning\((tweet[^)]*)\)", done._jdf.queryExecution().executedPlan().toString())
     assert not any("language" in columns for columns in shuffled_by)
+
+
+def test_detected_languages_are_not_sent_through_the_driver(spark):
+    labelled = spark.createDataFrame([("the cat", "en"), ("el gato", "es")], "text string, lang string")
+    found = language.detect(spark.createDataFrame([("the",), ("el",)], "text string"), language.fit_profiles(labelled), "text", "text")
+    assert {tuple(r) for r in found.collect()} == {("the", "en"), ("el", "es")}
+    assert "BroadcastHashJoin [_h1" not in found._jdf.queryExecution().executedPlan().toString()
