@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from social_signals import schemas
+from social_signals.plans import archive
+from social_signals.session import LISTING_PARALLELISM
 from social_signals.sources import files
 
 TEXTS = ['say "hi"', "two\nlines", "NA", "null", "None", "emoji 🎮 ok", "  padded  ", "a,b"]
@@ -50,6 +54,34 @@ def test_archive_keeps_null_folders(spark):
         sorted([(None, 2), ("x", 1)], key=repr)
 
 
+@pytest.mark.parametrize("job", [archive.raw_archive, archive.routed_thread_files])
+def test_folders_are_read_back_in_few_tasks(spark, job):
+    base, n = fresh(), 60
+    rows = [(str(i), str(i), f"from:account{i}", 1.7e12) for i in range(n)]
+    posts = spark.createDataFrame([], schemas.SCRAPED_POSTS).unionByName(
+        spark.createDataFrame(rows, "id string, conversation_id string, search string, created_at double"),
+        allowMissingColumns=True)
+    posts.coalesce(1).write.parquet(f"{base}/scraped_posts.parquet")
+    # A task lists one folder and reads one file, as in a session that sets neither.
+    plain = {LISTING_PARALLELISM: "10000", files.OPEN_COST: "4194304", "spark.sql.files.maxPartitionBytes": "4194304"}
+    own = {key: spark.conf.get(key) for key in plain}
+    context, group = spark.sparkContext, f"read-back-{job.__name__}"
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(group, group)
+        assert sorted(r["rows"] for r in job(spark, base).collect()) == [1] * n
+        assert {key: spark.conf.get(key) for key in plain} == plain
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in own.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [s.numTasks for s in stages if s]
+    assert len(tasks) > 3 and max(tasks) < n / 2
+
+
 def test_post_json_round_trip_lines_and_arrays(spark):
     from social_signals import schemas
     folder = fresh()
